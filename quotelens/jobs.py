@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.plans import feed, markets, prices, products, register, series
+from quotelens.plans import anomaly, assortment, feed, markets, prices, products, register, series
 from quotelens.sinks import jdbc as jdbc_sink
 from quotelens.sinks import tables as table_sink
 from quotelens.sources import provinces as province_source
@@ -403,6 +403,29 @@ def next_week_price_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return series.next_week_price_forecast(valid_quotes(spark, tables))
 
 
+# --- assortments and models ---------------------------------------------------
+
+
+def market_product_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected components of the market-product graph."""
+    return assortment.market_product_components(valid_quotes(spark, tables))
+
+
+def similar_markets_top5(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Each market's five most similar markets by assortment."""
+    return assortment.similar_markets(valid_quotes(spark, tables), k)
+
+
+def market_clusters_by_assortment(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
+    """K-means clusters of markets by assortment."""
+    return assortment.market_clusters_by_assortment(valid_quotes(spark, tables), k)
+
+
+def price_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Typical-price model per product, province and season, and a score for every quote."""
+    return anomaly.price_anomaly_model(valid_quotes(spark, tables))
+
+
 # --- register ---------------------------------------------------------------------
 
 
