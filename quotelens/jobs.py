@@ -29,14 +29,28 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a feed read in fewer splits than the session has cores.
+
+    Parquet splits at row-group boundaries, so a small feed written as one
+    row group is read by one task and parsed on one core. Such a feed is
+    redistributed round-robin before parsing; a large feed already has
+    more splits than cores and is left alone, so it never pays a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the white-space feed."""
-    return spark.read.parquet(table_path(tables, "quote_lines"))
+    return spread(spark.read.parquet(table_path(tables, "quote_lines")))
 
 
 def tab_quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the tab feed."""
-    return spark.read.parquet(table_path(tables, "tab_quote_lines"))
+    return spread(spark.read.parquet(table_path(tables, "tab_quote_lines")))
 
 
 def province_lines(spark: SparkSession, tables: str) -> DataFrame:

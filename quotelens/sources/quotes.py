@@ -105,14 +105,17 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _classify(lines: DataFrame, stripped, separator: str, count_blank_as_zero: bool) -> DataFrame:
-    tokens = F.split(stripped, separator, -1)
-    field_count = F.size(tokens)
+    # Tokens come out of a one-element explode. Filters on anything derived
+    # from them (validity, price, date) cannot be pushed below a generator,
+    # so each line is split exactly once, however the caller filters.
+    tokens = F.explode(F.array(F.split(stripped, separator, -1))).alias("_tokens")
+    staged = lines.select(*lines.columns, tokens)
+    t = F.col("_tokens")
+    field_count = F.size(t)
     if count_blank_as_zero:
-        field_count = F.when(stripped == "", F.lit(0)).otherwise(field_count)
-    # One projection computes the tokens; everything else reads the array.
-    staged = lines.select("*", tokens.alias("_tokens"), field_count.cast("int").alias("field_count"))
-    fields = [F.get(F.col("_tokens"), i).alias(name) for i, name in enumerate(QUOTE_FIELDS)]
-    out = staged.select(*lines.columns, "field_count", *fields)
+        field_count = F.when((F.size(t) == 1) & (F.get(t, 0) == ""), F.lit(0)).otherwise(field_count)
+    fields = [F.get(t, i).alias(name) for i, name in enumerate(QUOTE_FIELDS)]
+    out = staged.select(*lines.columns, field_count.cast("int").alias("field_count"), *fields)
     out = out.withColumn("is_valid", F.col("field_count") == FIELD_COUNT)
     out = out.withColumn("price_text", F.col("price"))
     out = out.withColumn("price", F.when(F.col("is_valid"), parse_price("price_text")))

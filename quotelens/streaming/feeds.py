@@ -10,8 +10,9 @@ resumes from its last committed micro-batch:
 * :func:`start_markets_per_province` keeps the set of (province, market)
   pairs in the state store and merges updated counts into a result table;
 * :func:`start_daily_product_prices` keeps a running count and sum per
-  (quote date, province, product) and emits each group once the arrival-time
-  watermark passes the day's lateness limit.
+  (quote date, province, product), held per (quote date, hash bucket), and
+  emits each day's rows once the arrival-time watermark passes the day's
+  lateness limit.
 """
 
 from __future__ import annotations
@@ -139,37 +140,62 @@ def published_market_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest
 
 
-DAILY_STATE_SCHEMA = "quote_count long, price_units long"
+DAILY_STATE_SCHEMA = "provinces array<string>, products array<string>, counts array<long>, units array<long>"
 DAILY_OUTPUT_SCHEMA = "quote_date date, province string, product string, quote_count long, price_units long"
 PRICE_UNITS = 10_000  # prices are kept in ten-thousandths, the scale of DECIMAL(18,4)
+# Each quote date's series are spread over this many state keys, so one busy
+# day is summed by several tasks and no state row holds a whole day.
+DAILY_BUCKETS = 16
 
 
 def _day_totals(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    quote_date, province, product = key
+    """Running (count, price units) per series of one (quote date, bucket); emitted when final.
+
+    ``key`` is (quote_date, bucket, deadline in epoch milliseconds).
+    """
+    quote_date, _, deadline_ms = key
     if state.hasTimedOut:
-        count, units = state.get
+        provinces, products, counts, units = state.get
         state.remove()
         yield pd.DataFrame(
             {
-                "quote_date": [quote_date],
-                "province": [province],
-                "product": [product],
-                "quote_count": [count],
-                "price_units": [units],
+                "quote_date": [quote_date] * len(counts),
+                "province": list(provinces),
+                "product": list(products),
+                "quote_count": list(counts),
+                "price_units": list(units),
             }
         )
         return
-    count, units = state.get if state.exists else (0, 0)
-    deadline = None
+    parts = []
+    if state.exists:
+        provinces, products, counts, units = state.get
+        parts.append(
+            pd.DataFrame({"province": list(provinces), "product": list(products), "n": list(counts), "u": list(units)})
+        )
     for batch in batches:
-        count += len(batch)
-        units += int(batch["_units"].sum())
-        deadline = int(batch["_deadline_ms"].iloc[0])
-    state.update((count, units))
-    if deadline is not None:
-        state.setTimeoutTimestamp(deadline)
+        if len(batch):
+            sums = batch.groupby(["province", "product"], sort=False, dropna=False)["_units"].agg(["size", "sum"])
+            parts.append(sums.reset_index().rename(columns={"size": "n", "sum": "u"}))
+    if not parts:
+        return
+    merged = (
+        pd.concat(parts, ignore_index=True)
+        .groupby(["province", "product"], sort=False, dropna=False)[["n", "u"]]
+        .sum()
+        .reset_index()
+    )
+    state.update(
+        (
+            merged["province"].tolist(),
+            merged["product"].tolist(),
+            [int(x) for x in merged["n"]],
+            [int(x) for x in merged["u"]],
+        )
+    )
+    state.setTimeoutTimestamp(int(deadline_ms))
 
 
 def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay: str = "0 seconds") -> DataFrame:
@@ -179,7 +205,9 @@ def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay:
     of ``quote_date + lateness_days``; later lines are dropped. The
     watermark follows arrival time (``landed_at``), so a day is emitted once
     lines landing after its limit have been seen, whatever order the quote
-    dates arrive in.
+    dates arrive in. State is kept per (quote date, hash bucket of the
+    series) and updated with vectorised pandas sums, one call per key and
+    micro-batch.
     """
     deadline = F.date_add("quote_date", lateness_days)
     counted = (
@@ -201,10 +229,11 @@ def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay:
             "product",
             "_arrived",
             (F.col("price") * PRICE_UNITS).cast("long").alias("_units"),
+            F.pmod(F.xxhash64("province", "product"), F.lit(DAILY_BUCKETS)).alias("_bucket"),
             F.unix_millis(deadline.cast("timestamp")).alias("_deadline_ms"),
         )
     )
-    totals = quotes.groupBy("quote_date", "province", "product").applyInPandasWithState(
+    totals = quotes.groupBy("quote_date", "_bucket", "_deadline_ms").applyInPandasWithState(
         _day_totals,
         DAILY_OUTPUT_SCHEMA,
         DAILY_STATE_SCHEMA,
