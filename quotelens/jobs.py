@@ -336,8 +336,7 @@ def trimmed_price_over_n(spark: SparkSession, tables: str, province: str = "山
 
 def trimmed_mean_price(spark: SparkSession, tables: str, province: str = "山西") -> DataFrame:
     """Trimmed mean per product over the de-duplicated tab feed."""
-    lines = quote_source.distinct_lines(tab_quote_lines(spark, tables))
-    return prices.trimmed_mean_price(quote_source.parse_quotes_tab(lines), province)
+    return prices.trimmed_mean_price(tab_quote_lines(spark, tables), province)
 
 
 def top_price_quotes(

@@ -80,30 +80,30 @@ def _covers(rank: Column, weight: str) -> Column:
     return (F.col("_cum") - F.col(weight) < rank) & (rank <= F.col("_cum"))
 
 
-def exact_median(
-    df: DataFrame,
+def weighted_median(
+    weights: DataFrame,
     group: Sequence[str],
     value: str,
+    weight: str = "_w",
     median_col: str = "median",
     count_col: str = "n",
     as_double: bool = True,
 ) -> DataFrame:
-    """Exact median of ``value`` per group, repeats counted, NULLs ignored.
+    """Exact median per group of a multiset given as ``(group, value, weight)`` rows.
 
     For n values the median is the middle one when n is odd and the mean of
     the two middle ones when n is even. Returns ``group, count_col,
     median_col``; the median is a double, or the exact decimal when
     ``as_double`` is False (the mean of two decimals is exact).
     """
-    weights = value_weights(df, group, value)
-    cum = cumulative_weights(weights, group, value)
+    cum = cumulative_weights(weights, group, value, weight)
     lower = F.floor((F.col("_n") + 1) / 2)
     upper = F.floor(F.col("_n") / 2) + 1
-    picked = cum.where(_covers(lower, "_w") | _covers(upper, "_w"))
+    picked = cum.where(_covers(lower, weight) | _covers(upper, weight))
     agg = picked.groupBy(*group).agg(
         F.max("_n").alias(count_col),
-        F.max(F.when(_covers(lower, "_w"), F.col(value))).alias("_lo"),
-        F.max(F.when(_covers(upper, "_w"), F.col(value))).alias("_hi"),
+        F.max(F.when(_covers(lower, weight), F.col(value))).alias("_lo"),
+        F.max(F.when(_covers(upper, weight), F.col(value))).alias("_hi"),
     )
     median = (F.col("_lo") + F.col("_hi")) / 2
     return agg.select(
@@ -111,3 +111,16 @@ def exact_median(
         F.col(count_col).cast("long").alias(count_col),
         (median.cast("double") if as_double else median).alias(median_col),
     )
+
+
+def exact_median(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    median_col: str = "median",
+    count_col: str = "n",
+    as_double: bool = True,
+) -> DataFrame:
+    """Exact median of ``value`` per group, repeats counted, NULLs ignored (see :func:`weighted_median`)."""
+    weights = value_weights(df, group, value)
+    return weighted_median(weights, group, value, "_w", median_col, count_col, as_double)

@@ -46,32 +46,28 @@ def _prepared(quotes: DataFrame) -> DataFrame:
 
 
 def fit_price_model(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Typical log price and spread per group at every level of :data:`LEVELS`.
+    """Typical log price and spread per group at every level of :data:`LEVELS`, in one pass.
 
-    Columns: ``level, product, province, season, quote_count, center, spread``
-    (``province``/``season`` NULL at coarser levels).
+    The three levels are grouping sets of one aggregate, so the quotes are
+    read once. Columns: ``level, product, province, season, quote_count,
+    center, spread`` (``province``/``season`` NULL at coarser levels).
     """
     prepared = _prepared(quotes)
-    parts = []
-    for level, keys in LEVELS:
-        stats = prepared.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("quote_count"),
-            F.percentile_approx("_lp", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        )
-        part = stats.select(
-            F.lit(level).alias("level"),
-            "product",
-            (F.col("province") if "province" in keys else F.lit(None).cast("string")).alias("province"),
-            (F.col("season") if "season" in keys else F.lit(None).cast("string")).alias("season"),
-            "quote_count",
-            F.col("_q")[1].alias("center"),
-            F.greatest((F.col("_q")[2] - F.col("_q")[0]) / IQR_TO_SIGMA, F.lit(MIN_SPREAD)).alias("spread"),
-        )
-        parts.append(part)
-    model = parts[0]
-    for part in parts[1:]:
-        model = model.unionByName(part)
-    return model
+    stats = prepared.groupingSets([keys for _, keys in LEVELS], "product", "province", "season").agg(
+        F.count(F.lit(1)).alias("quote_count"),
+        F.percentile_approx("_lp", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+        F.grouping_id().alias("_level"),
+    )
+    level = F.when(F.col("_level") == 0, LEVELS[0][0]).when(F.col("_level") == 2, LEVELS[1][0]).otherwise(LEVELS[2][0])
+    return stats.select(
+        level.alias("level"),
+        "product",
+        "province",
+        "season",
+        "quote_count",
+        F.col("_q")[1].alias("center"),
+        F.greatest((F.col("_q")[2] - F.col("_q")[0]) / IQR_TO_SIGMA, F.lit(MIN_SPREAD)).alias("spread"),
+    )
 
 
 def score_quotes(model: DataFrame, quotes: DataFrame, min_quotes: int = 20, threshold: float = 3.5) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.values import decimal_mean, exact_mean, round_half_up_ratio
-from quotelens.operators.quantiles import exact_median
+from quotelens.operators.quantiles import exact_median, value_weights, weighted_median
 from quotelens.operators.ranking import ranked_top_k, top_k
 from quotelens.session import cut_lineage
-from quotelens.sources.quotes import VALID_TAB_QUOTES_SQL, with_quotes
+from quotelens.sources.quotes import VALID_TAB_QUOTES_SQL, classify_tab_lines, with_quotes
 
 NORTH_EAST = ("黑龙江", "吉林", "辽宁")
 
@@ -183,29 +183,31 @@ TRIMMED_PRICE_OVER_N_SQL = with_quotes(
 )
 
 
-def trimmed_mean_price(tab_quotes: DataFrame, province: str = "山西") -> DataFrame:
-    """Mean price without the highest and lowest quote, per (province, product).
+def trimmed_mean_price(tab_lines: DataFrame, province: str = "山西") -> DataFrame:
+    """Mean price without the highest and lowest quote, per (province, product), over distinct lines.
 
-    ``tab_quotes`` are typed quotes of the tab feed after repeated raw lines
-    were removed (:func:`quotelens.sources.quotes.distinct_lines`). For n > 2
-    the result is (sum - max - min) / (n - 2) rounded half up to two
-    decimals; for n <= 2 it is the exact, unrounded mean.
+    ``tab_lines`` are raw lines of the tab feed. Repeated line texts count
+    once. Identical texts parse identically, so the lines are parsed and
+    filtered to the province first and de-duplicated after: the result is
+    the same as de-duplicating first, but only the province's lines are
+    shuffled. For n > 2 the result is (sum - max - min) / (n - 2) rounded
+    half up to two decimals; for n <= 2 it is the exact, unrounded mean.
     """
-    agg = (
-        _priced(tab_quotes)
-        .where(F.col("province") == province)
-        .groupBy("province", "product")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("price").alias("_s"),
-            F.max("price").alias("_hi"),
-            F.min("price").alias("_lo"),
-        )
+    parsed = classify_tab_lines(tab_lines)
+    chosen = parsed.where(F.col("is_valid") & (F.col("province") == province) & F.col("price").isNotNull())
+    distinct_texts = chosen.select("value", "product", "price").dropDuplicates(["value"])
+    agg = distinct_texts.groupBy("product").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("price").alias("_s"),
+        F.max("price").alias("_hi"),
+        F.min("price").alias("_lo"),
     )
     trimmed = round_half_up_ratio(F.col("_s") - F.col("_hi") - F.col("_lo"), F.col("_n") - 2)
     plain = F.col("_s").cast("double") / F.col("_n")
     return agg.select(
-        "province", "product", F.when(F.col("_n") > 2, trimmed).otherwise(plain).alias("avg_price")
+        F.lit(province).alias("province"),
+        "product",
+        F.when(F.col("_n") > 2, trimmed).otherwise(plain).alias("avg_price"),
     )
 
 
@@ -362,18 +364,24 @@ def price_outliers_mad(quotes: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Quotes whose price is more than ``threshold`` MADs from the product's median.
 
     Median and MAD (median of absolute deviations from the median) are both
-    exact, computed on decimals; products with MAD 0 give no rows.
+    exact, computed on decimals from one table of (product, price, copies),
+    so the quotes are read once for the statistics and once for the flags;
+    products with MAD 0 give no rows.
     """
     priced = _priced(quotes)
-    medians = exact_median(priced, ["product"], "price", "_median", "_n", as_double=False)
-    deviations = priced.join(medians.select("product", "_median"), "product").withColumn(
-        "_dev", F.abs(F.col("price") - F.col("_median"))
+    weights = value_weights(priced, ["product"], "price")
+    medians = weighted_median(weights, ["product"], "price", "_w", "_median", "_n", as_double=False)
+    deviations = (
+        weights.join(medians.select("product", "_median"), "product")
+        .withColumn("_dev", F.abs(F.col("price") - F.col("_median")))
+        .groupBy("product", "_dev")
+        .agg(F.sum("_w").alias("_w"))
     )
-    mads = exact_median(deviations, ["product"], "_dev", "_mad", "_m", as_double=False).where(F.col("_mad") > 0)
+    mads = weighted_median(deviations, ["product"], "_dev", "_w", "_mad", "_m", as_double=False)
+    stats = medians.join(mads.where(F.col("_mad") > 0), "product").select("product", "_median", "_mad")
     limit = F.lit(Decimal(str(threshold)))
-    flagged = deviations.join(mads.select("product", "_mad"), "product").where(
-        F.col("_dev") > F.col("_mad") * limit
-    )
+    dev = F.abs(F.col("price") - F.col("_median"))
+    flagged = priced.join(stats, "product").where(dev > F.col("_mad") * limit)
     return flagged.select(
         "line_id",
         "product",
@@ -382,7 +390,7 @@ def price_outliers_mad(quotes: DataFrame, threshold: float = 5.0) -> DataFrame:
         F.col("price").cast("double").alias("price"),
         F.col("_median").cast("double").alias("median_price"),
         F.col("_mad").cast("double").alias("mad"),
-        (F.col("_dev").cast("double") / F.col("_mad").cast("double")).alias("score"),
+        (dev.cast("double") / F.col("_mad").cast("double")).alias("score"),
     )
 
 

@@ -5,7 +5,7 @@ three products. Set questions (products common to several provinces,
 products in every listed province) are answered by relational division:
 group the distinct (province, product) pairs by product and compare the
 number of provinces with the size of the province set, which is itself an
-aggregate joined on its value, never a cross join.
+aggregate used as a scalar subquery, never a cross join.
 """
 
 from __future__ import annotations
@@ -92,9 +92,9 @@ def products_in_all_listed_provinces(quotes: DataFrame, entries: DataFrame) -> D
     """
     listed = entries.select("province").distinct()
     pairs = quotes.select("province", "product").distinct().join(listed, "province", "left_semi")
-    provinces = pairs.agg(F.countDistinct("province").alias("_needed"))
+    needed = pairs.select(F.countDistinct("province")).scalar()
     per_product = pairs.groupBy("product").agg(F.count(F.lit(1)).alias("_seen"))
-    return per_product.join(provinces, F.col("_seen") == F.col("_needed")).select("product")
+    return per_product.where(F.col("_seen") == needed).select("product")
 
 
 PRODUCTS_IN_ALL_LISTED_PROVINCES_SQL = with_quotes(
@@ -198,12 +198,11 @@ def heavy_hitter_products(quotes: DataFrame, share: float = 0.01) -> DataFrame:
     estimate would be held to.
     """
     counts = quotes.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
-    total = quotes.agg(F.count(F.lit(1)).alias("_total"))
-    with_total = counts.join(total, F.col("_n") >= F.col("_total") * F.lit(share))
-    return with_total.select(
+    total = quotes.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= total * F.lit(share)).select(
         "product",
         F.col("_n").cast("double").alias("count_estimate"),
-        (F.col("_n") / F.col("_total")).cast("double").alias("share_estimate"),
+        (F.col("_n") / total).cast("double").alias("share_estimate"),
     )
 
 

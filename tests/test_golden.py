@@ -10,7 +10,7 @@ import pytest
 from conftest import lines_df
 
 from quotelens.plans import feed, markets, prices, products
-from quotelens.sources.quotes import distinct_lines, parse_quotes, parse_quotes_tab
+from quotelens.sources.quotes import parse_quotes
 
 GOLDEN = """\
 土豆 1.00 x SD1 山东 济南
@@ -127,8 +127,7 @@ def test_trimmed_price_over_n(quotes):
 
 def test_trimmed_mean_price_on_tab_feed(spark):
     tab = [line.replace(" ", "\t") for line in GOLDEN]
-    lines = distinct_lines(lines_df(spark, tab))
-    got = rows(prices.trimmed_mean_price(parse_quotes_tab(lines)), "province", "product", "avg_price")
+    got = rows(prices.trimmed_mean_price(lines_df(spark, tab)), "province", "product", "avg_price")
     assert got == sorted([("山西", "土豆", 2.50), ("山西", "香菜", 0.225), ("山西", "玉米", 2.80), ("山西", "面粉", 4.00)])
 
 
