@@ -4,8 +4,9 @@ Each job takes a ``SparkSession`` and the folder that holds the input tables
 as Parquet (``quote_lines.parquet``, ``tab_quote_lines.parquet``,
 ``province_list.parquet``, ``market_directory.parquet``), reads what it
 needs, and returns the result as a lazy DataFrame. Jobs whose result *is* a
-written table (JDBC append, upsert, partitioned export, text report) write
-first and return the table read back. Analyses with parameters take them as
+written table (JDBC append, upserts, partitioned export, text report,
+cleaning) write first and return the table read back; without a target they
+write to a new, empty table in the session's warehouse folder. Analyses with parameters take them as
 keyword arguments with the defaults of the original jobs.
 """
 
@@ -81,6 +82,14 @@ def parse_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return valid_quotes(spark, tables)
 
 
+def clean_feed(spark: SparkSession, tables: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """The cleaning job: write typed quotes and the quarantine of rejected lines; return the quotes written."""
+    quotes_out = quotes_table or table_sink.fresh_table_path(spark, "quotes")
+    quarantine_out = quarantine_table or table_sink.fresh_table_path(spark, "quarantine")
+    quote_source.write_cleaned(quote_lines(spark, tables), quotes_out, quarantine_out)
+    return table_sink.read_latest(spark, quotes_out, quote_source.QUOTE_SCHEMA)
+
+
 def parse_quotes_tab(spark: SparkSession, tables: str) -> DataFrame:
     """Valid quotes of the tab feed."""
     return quote_source.parse_quotes_tab(tab_quote_lines(spark, tables))
@@ -442,9 +451,17 @@ def price_anomaly_model(spark: SparkSession, tables: str) -> DataFrame:
 # --- register ---------------------------------------------------------------------
 
 
-def market_directory_current(spark: SparkSession, tables: str) -> DataFrame:
-    """Current state of every registered market."""
-    return register.market_directory_current(market_directory(spark, tables))
+def market_directory_current(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Current state of every registered market, merged into a register table keyed by market_code.
+
+    The merge keeps the latest revision per code, so rerunning it, or
+    merging an older register delivery afterwards, leaves the table as it is.
+    Returns the register table read back.
+    """
+    current = register.market_directory_current(market_directory(spark, tables))
+    target = table or table_sink.fresh_table_path(spark, "market_register")
+    table_sink.upsert_latest(spark, current, target, ["market_code"], ["revised_at", "revision_id"])
+    return table_sink.read_latest(spark, target, current.schema)
 
 
 def market_directory_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -512,7 +529,7 @@ def upsert_market_counts(spark: SparkSession, tables: str, table: str | None = N
     The merge runs ``runs`` times on the same input to show that a rerun
     leaves the stored content unchanged.
     """
-    target = table or table_sink.default_table_path(spark, "market_counts")
+    target = table or table_sink.fresh_table_path(spark, "market_counts")
     result = markets_per_province(spark, tables)
     for _ in range(runs):
         table_sink.upsert(spark, result, target, ["province"])
@@ -521,7 +538,7 @@ def upsert_market_counts(spark: SparkSession, tables: str, table: str | None = N
 
 def export_quotes_by_province(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the cleaned quotes partitioned by province and return the written table read back."""
-    target = out or table_sink.default_table_path(spark, "quotes_by_province")
+    target = out or table_sink.fresh_table_path(spark, "quotes_by_province")
     table_sink.write_snapshot(valid_quotes(spark, tables), target, partition_by=["province"])
     back = table_sink.read_latest(spark, target, quote_source.QUOTE_SCHEMA)
     return back.select(*quote_source.QUOTE_COLUMNS)
@@ -529,7 +546,7 @@ def export_quotes_by_province(spark: SparkSession, tables: str, out: str | None
 
 def market_count_report_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write one report sentence per province as text and return the lines read back."""
-    target = out or table_sink.default_table_path(spark, "market_count_report")
+    target = out or table_sink.fresh_table_path(spark, "market_count_report")
     lines = markets.market_count_report_lines(valid_quotes(spark, tables))
     path = f"{target.rstrip('/')}/{table_sink.SNAPSHOT_COLUMN}={table_sink.new_snapshot_id()}"
     lines.write.mode("errorifexists").text(path)

@@ -30,6 +30,11 @@ def default_table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse.rstrip('/')}/quotelens/{name}"
 
 
+def fresh_table_path(spark: SparkSession, name: str) -> str:
+    """A new, empty result-table location in the warehouse, unique to this run."""
+    return f"{default_table_path(spark, name)}/run-{new_snapshot_id()}"
+
+
 def new_snapshot_id() -> str:
     """A snapshot id that sorts after every earlier one (UTC time, then a random suffix)."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -94,3 +99,23 @@ def upsert(
         kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
         merged = updates.unionByName(kept.select(*updates.columns))
     return write_snapshot(merged, table)
+
+
+def upsert_latest(
+    spark: SparkSession,
+    updates: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> str:
+    """Merge ``updates`` into ``table`` keeping, per key, the row greatest in ``order``.
+
+    Unlike :func:`upsert`, an older delivery never replaces a newer stored
+    row, so merges can run in any order and any number of times.
+    """
+    current = read_latest(spark, table, updates.schema)
+    merged = updates if current is None else updates.unionByName(current.select(*updates.columns))
+    others = [c for c in updates.columns if c not in keys and c not in order]
+    best = merged.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
+    flat = best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + others])
+    return write_snapshot(flat.select(*updates.columns), table)

@@ -159,12 +159,12 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
     exactly six tokens on runs of white space. Repeated texts stay separate
     rows; a bad price or date becomes NULL and keeps the row.
     """
-    return classify_lines(lines).where("is_valid").select(*QUOTE_COLUMNS)
+    return conform(classify_lines(lines).where("is_valid"), QUOTE_SCHEMA)
 
 
 def parse_quotes_tab(lines: DataFrame) -> DataFrame:
     """Valid quotes of the tab feed, typed as :data:`QUOTE_SCHEMA`."""
-    return classify_tab_lines(lines).where("is_valid").select(*QUOTE_COLUMNS)
+    return conform(classify_tab_lines(lines).where("is_valid"), QUOTE_SCHEMA)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -208,22 +208,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_cleaned(lines: DataFrame, quotes_path: str, quarantine_path: str, tab: bool = False) -> None:
+def write_cleaned(lines: DataFrame, quotes_table: str, quarantine_table: str, tab: bool = False) -> None:
     """The cleaning job: write typed quotes and the quarantine of rejected lines.
 
-    Both outputs come from one classification; the quarantine adds a
-    ``reason`` column so that rejected lines can be reviewed and replayed.
+    Both outputs are projections of the same classification, so together
+    they partition the input by ``line_id``. Each is written as a new
+    snapshot of its table (see :mod:`quotelens.sinks.tables`); the feed is
+    read and classified once per output rather than cached, since a cached
+    copy of a large feed would cost as much disk as the feed itself. The
+    quarantine keeps ``line_id``, origin, field count and the ``reason``.
     """
+    from quotelens.sinks.tables import write_snapshot
+
     classified = validation_reason(classify_tab_lines(lines) if tab else classify_lines(lines))
-    classified.where("is_valid").select(*QUOTE_COLUMNS).write.mode("overwrite").parquet(quotes_path)
-    (
-        classified.where(~F.col("is_valid"))
-        .select("line_id", "feed_file", "line_no", "value", "field_count", "reason")
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
+    write_snapshot(conform(classified.where("is_valid"), QUOTE_SCHEMA), quotes_table)
+    write_snapshot(
+        classified.where(~F.col("is_valid")).select("line_id", "feed_file", "line_no", "value", "field_count", "reason"),
+        quarantine_table,
     )
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select and cast the columns of ``schema``, in its order."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned quotes table written by :func:`write_cleaned`."""
     return spark.read.schema(QUOTE_SCHEMA).parquet(path)

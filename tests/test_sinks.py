@@ -66,3 +66,32 @@ def test_partitioned_export_round_trips_odd_province_names(spark, scratch):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(province" in plan
     assert pruned.count() == 1
+
+
+def test_register_merge_keeps_the_latest_revision(spark, scratch):
+    import datetime as dt
+
+    schema = "market_code long, revision_id long, market string, revised_at timestamp_ntz"
+    newer = spark.createDataFrame([(1, 20, "新名", dt.datetime(2026, 5, 1)), (2, 21, "乙", dt.datetime(2026, 5, 2))], schema)
+    older = spark.createDataFrame([(1, 10, "旧名", dt.datetime(2026, 1, 1)), (3, 11, "丙", dt.datetime(2026, 1, 3))], schema)
+    path = os.path.join(scratch, "register")
+    tables.upsert_latest(spark, newer, path, ["market_code"], ["revised_at", "revision_id"])
+    tables.upsert_latest(spark, older, path, ["market_code"], ["revised_at", "revision_id"])
+    tables.upsert_latest(spark, older, path, ["market_code"], ["revised_at", "revision_id"])
+    got = sorted((r.market_code, r.revision_id, r.market) for r in tables.read_latest(spark, path, newer.schema).collect())
+    assert got == [(1, 20, "新名"), (2, 21, "乙"), (3, 11, "丙")]
+
+
+def test_cleaning_job_partitions_lines_into_quotes_and_quarantine(spark, scratch):
+    from conftest import lines_df
+
+    from quotelens.sources.quotes import write_cleaned
+
+    # Made-up feed lines: two good, one short, one blank.
+    lines = lines_df(spark, ["a 1 2026-03-14 m s c", "b x 2026-03-14 m s c", "short line", "  "])
+    q, bad = os.path.join(scratch, "quotes"), os.path.join(scratch, "quarantine")
+    write_cleaned(lines, q, bad)
+    quotes = tables.read_latest(spark, q, QUOTE_SCHEMA)
+    rejects = spark.read.parquet(os.path.join(bad, f"snapshot={tables.latest_snapshot(spark, bad)}"))
+    assert sorted(r.line_id for r in quotes.collect()) == [1, 2]
+    assert sorted((r.line_id, r.reason) for r in rejects.collect()) == [(3, "too_few_fields"), (4, "empty")]
