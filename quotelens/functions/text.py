@@ -32,12 +32,29 @@ def strip_whitespace(value: Column | str) -> Column:
 
 
 def whitespace_tokens(value: Column | str) -> Column:
-    """Split a line on runs of white space after removing the trailing run.
+    """Split a line on runs of white space, as if the trailing run were removed first.
 
     A line that starts with white space yields an empty first token, and an
     empty or blank line yields one empty token.
     """
-    return F.split(strip_trailing_whitespace(value), WHITESPACE + "+", -1)
+    return drop_trailing_empty(split_on_whitespace(value))
+
+
+def split_on_whitespace(value: Column | str) -> Column:
+    """Split the raw line on runs of white space (a trailing run leaves one empty token)."""
+    return F.split(_col(value), WHITESPACE + "+", -1)
+
+
+def drop_trailing_empty(tokens: Column | str) -> Column:
+    """Drop the single empty token a trailing run of white space leaves after a split.
+
+    Splitting the raw line and dropping that token gives the tokens of the
+    line with its trailing white space removed, in one regular-expression
+    pass instead of two.
+    """
+    t = _col(tokens)
+    last = F.size(t)
+    return F.when((last > 1) & (F.get(t, last - 1) == ""), F.slice(t, 1, last - 1)).otherwise(t)
 
 
 def whitespace_field_count(value: Column | str) -> Column:

@@ -16,15 +16,11 @@ transformation: parsing never shuffles and scales linearly with the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.functions.text import (
-    WHITESPACE,
-    strip_tab_line_end,
-    strip_trailing_whitespace,
-)
+from quotelens.functions.text import drop_trailing_empty, split_on_whitespace, tab_tokens
 from quotelens.functions.values import PRICE_TYPE, parse_price, parse_quote_date
 
 # Raw feed lines as delivered: one row per line of a feed file.
@@ -104,12 +100,13 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _classify(lines: DataFrame, stripped, separator: str, count_blank_as_zero: bool) -> DataFrame:
-    # Tokens come out of a one-element explode. Filters on anything derived
-    # from them (validity, price, date) cannot be pushed below a generator,
-    # so each line is split exactly once, however the caller filters.
-    tokens = F.explode(F.array(F.split(stripped, separator, -1))).alias("_tokens")
-    staged = lines.select(*lines.columns, tokens)
+def _classify(lines: DataFrame, split: Column, finish, count_blank_as_zero: bool) -> DataFrame:
+    # The split comes out of a one-element explode. Filters on anything
+    # derived from it (validity, price, date) cannot be pushed below a
+    # generator, so each line is split exactly once, however the caller
+    # filters; ``finish`` then works on the generated array.
+    staged = lines.select(*lines.columns, F.explode(F.array(split)).alias("_split"))
+    staged = staged.select(*lines.columns, finish(F.col("_split")).alias("_tokens"))
     t = F.col("_tokens")
     field_count = F.size(t)
     if count_blank_as_zero:
@@ -130,12 +127,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``is_valid``, the six fields (``price`` typed, ``price_text`` verbatim) and
     ``quote_date``.
     """
-    return _classify(lines, strip_trailing_whitespace("value"), WHITESPACE + "+", True)
+    return _classify(lines, split_on_whitespace("value"), drop_trailing_empty, True)
 
 
 def classify_tab_lines(lines: DataFrame) -> DataFrame:
     """As :func:`classify_lines`, for the strictly tab-separated dialect."""
-    return _classify(lines, strip_tab_line_end("value"), "\t", False)
+    return _classify(lines, tab_tokens("value"), lambda t: t, False)
 
 
 def validation_reason(classified: DataFrame) -> DataFrame:
