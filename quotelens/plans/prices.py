@@ -409,49 +409,54 @@ PRICE_OUTLIERS_MAD_SQL = with_quotes(
 def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0, max_rounds: int = 100) -> DataFrame:
     """Per product, the mean after repeatedly removing prices beyond ``c`` standard deviations.
 
-    Works on (product, price, copies) so each round touches distinct prices,
-    not quotes. Each round computes the mean and population deviation of the
-    kept prices, removes every price with ``|p - mean| > c * sd`` and
-    checkpoints the kept set; it stops when a round removes nothing.
+    Works on (product, price, copies), so each round touches distinct prices,
+    not quotes. A round is one partial aggregate per product (count, sum and
+    sum of squares from exact decimals) and a join of the kept prices with
+    those per-product statistics, keeping ``|p - mean| <= c * sd``; the kept
+    set is checkpointed. A product's round counts as removing something when
+    its kept count shrinks. Rounds stop when no product's count changes.
     """
     priced = _priced(quotes)
     kept = cut_lineage(priced.groupBy("product", "price").agg(F.count(F.lit(1)).alias("_w")))
-    original = cut_lineage(kept.groupBy("product").agg(F.sum("_w").alias("_orig")))
-    rounds = cut_lineage(original.select("product", F.lit(0).alias("rounds")))
+    previous = None
+    rounds = None
     for _ in range(max_rounds):
-        first = kept.groupBy("product").agg(
-            F.sum("_w").alias("_n"), (F.sum(F.col("price") * F.col("_w")).cast("double")).alias("_s")
-        ).withColumn("_mean", F.col("_s") / F.col("_n"))
-        with_mean = kept.join(first.select("product", "_n", "_mean"), "product")
-        spread = with_mean.groupBy("product").agg(
-            F.sqrt(
-                F.sum(F.col("_w") * F.pow(F.col("price").cast("double") - F.col("_mean"), 2)) / F.max("_n")
-            ).alias("_sd")
+        stats = kept.groupBy("product").agg(
+            F.sum("_w").alias("_n"),
+            F.sum(F.col("price") * F.col("_w")).alias("_s1"),
+            F.sum(F.col("price") * F.col("price") * F.col("_w")).alias("_s2"),
         )
-        judged = with_mean.join(spread, "product").withColumn(
-            "_out", F.abs(F.col("price").cast("double") - F.col("_mean")) > F.col("_sd") * F.lit(c)
-        )
-        judged = cut_lineage(judged)
-        touched = judged.where("_out").select("product").distinct()
-        if touched.limit(1).count() == 0:
-            break
-        kept = cut_lineage(judged.where(~F.col("_out")).select("product", "price", "_w"))
-        rounds = cut_lineage(
-            rounds.join(touched.withColumn("_hit", F.lit(1)), "product", "left").select(
-                "product", (F.col("rounds") + F.coalesce(F.col("_hit"), F.lit(0))).alias("rounds")
+        mean = F.col("_s1").cast("double") / F.col("_n")
+        var = F.greatest(F.col("_s2").cast("double") / F.col("_n") - mean * mean, F.lit(0.0))
+        stats = stats.select("product", "_n", "_s1", mean.alias("_mean"), F.sqrt(var).alias("_sd"))
+        if previous is None:
+            rounds = stats.select("product", F.col("_n").alias("_orig"), F.lit(0).alias("rounds"))
+        else:
+            shrunk = stats.join(previous.select("product", F.col("_n").alias("_was")), "product").where(
+                F.col("_n") < F.col("_was")
+            )
+            if shrunk.limit(1).count() == 0:
+                break
+            rounds = cut_lineage(
+                rounds.join(shrunk.select("product", F.lit(1).alias("_hit")), "product", "left").select(
+                    "product", "_orig", (F.col("rounds") + F.coalesce("_hit", F.lit(0))).alias("rounds")
+                )
             )
+        deviation = F.abs(F.col("price").cast("double") - F.col("_mean"))
+        kept = cut_lineage(
+            kept.join(stats.select("product", "_mean", "_sd"), "product")
+            .where(deviation <= F.col("_sd") * F.lit(c))
+            .select("product", "price", "_w")
         )
+        previous = stats
     else:
         raise RuntimeError(f"clipping did not settle within {max_rounds} rounds")
-    final = kept.groupBy("product").agg(
-        F.sum("_w").alias("kept_count"), F.sum(F.col("price") * F.col("_w")).alias("_s")
-    )
-    return final.join(original, "product").join(rounds, "product").select(
+    return previous.join(rounds, "product").select(
         "product",
-        F.col("kept_count").cast("long").alias("kept_count"),
-        (F.col("_orig") - F.col("kept_count")).cast("long").alias("removed_count"),
+        F.col("_n").cast("long").alias("kept_count"),
+        (F.col("_orig") - F.col("_n")).cast("long").alias("removed_count"),
         F.col("rounds").cast("int").alias("rounds"),
-        (F.col("_s").cast("double") / F.col("kept_count")).alias("clipped_mean"),
+        (F.col("_s1").cast("double") / F.col("_n")).alias("clipped_mean"),
     )
 
 
