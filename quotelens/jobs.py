@@ -539,9 +539,8 @@ def upsert_market_counts(spark: SparkSession, tables: str, table: str | None = N
 def export_quotes_by_province(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the cleaned quotes partitioned by province and return the written table read back."""
     target = out or table_sink.fresh_table_path(spark, "quotes_by_province")
-    table_sink.write_snapshot(valid_quotes(spark, tables), target, partition_by=["province"])
-    back = table_sink.read_latest(spark, target, quote_source.QUOTE_SCHEMA)
-    return back.select(*quote_source.QUOTE_COLUMNS)
+    table_sink.write_partitioned_snapshot(valid_quotes(spark, tables), target, "province")
+    return table_sink.read_partitioned_latest(spark, target, quote_source.QUOTE_SCHEMA, "province")
 
 
 def market_count_report_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def market_product_components(quotes: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("province", "market", "component", "component_markets")
 
 
-DEFAULT_THRESHOLDS = (Fraction(1, 2), Fraction(1, 4), Fraction(1, 10), Fraction(1, 40), Fraction(0))
+DEFAULT_THRESHOLDS = (Fraction(1, 4), Fraction(1, 10), Fraction(1, 40), Fraction(0))
 
 
 def similar_markets(

@@ -119,3 +119,38 @@ def upsert_latest(
     best = merged.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
     flat = best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + others])
     return write_snapshot(flat.select(*updates.columns), table)
+
+
+# Partition values longer than this (in UTF-8 bytes) do not fit in a directory
+# name once escaped; such rows share one marker partition and keep their value
+# in a data column.
+MAX_PARTITION_VALUE_BYTES = 200
+LONG_VALUE_PARTITION = "__long_value__"
+
+
+def write_partitioned_snapshot(df: DataFrame, table: str, column: str) -> str:
+    """Write ``df`` as a new snapshot partitioned by ``column``, safe for any value length.
+
+    Rows whose value is too long for a directory name go to the partition
+    :data:`LONG_VALUE_PARTITION` with the value kept in ``_<column>_value``;
+    :func:`read_partitioned_latest` restores it.
+    """
+    too_long = F.octet_length(F.col(column)) > MAX_PARTITION_VALUE_BYTES
+    prepared = df.withColumn(f"_{column}_value", F.when(too_long, F.col(column))).withColumn(
+        column, F.when(too_long, F.lit(LONG_VALUE_PARTITION)).otherwise(F.col(column))
+    )
+    return write_snapshot(prepared, table, partition_by=[column])
+
+
+def read_partitioned_latest(spark: SparkSession, table: str, schema: T.StructType, column: str) -> DataFrame | None:
+    """The newest snapshot written by :func:`write_partitioned_snapshot`, with ``column`` restored.
+
+    A filter on ``column`` with an ordinary value still prunes partitions,
+    since the stored column equals the value for every row but long ones.
+    """
+    stored = T.StructType(schema.fields + [T.StructField(f"_{column}_value", T.StringType())])
+    latest = read_latest(spark, table, stored)
+    if latest is None:
+        return None
+    restored = F.coalesce(F.col(f"_{column}_value"), F.col(column))
+    return latest.select(*[restored.alias(f.name) if f.name == column else F.col(f.name) for f in schema.fields])

@@ -95,3 +95,15 @@ def test_cleaning_job_partitions_lines_into_quotes_and_quarantine(spark, scratch
     rejects = spark.read.parquet(os.path.join(bad, f"snapshot={tables.latest_snapshot(spark, bad)}"))
     assert sorted(r.line_id for r in quotes.collect()) == [1, 2]
     assert sorted((r.line_id, r.reason) for r in rejects.collect()) == [(3, "too_few_fields"), (4, "empty")]
+
+
+def test_partitioned_export_survives_values_too_long_for_a_directory(spark, scratch):
+    # A made-up junk province value far longer than a directory name allows.
+    names = ["山东", "长" * 400]
+    rows = [(i, "p", None, "f", "m", n, "c", None, None) for i, n in enumerate(names)]
+    quotes = spark.createDataFrame(rows, QUOTE_SCHEMA)
+    path = os.path.join(scratch, "export_long")
+    tables.write_partitioned_snapshot(quotes, path, "province")
+    back = tables.read_partitioned_latest(spark, path, QUOTE_SCHEMA, "province")
+    assert sorted(back.collect()) == sorted(quotes.collect())
+    assert back.where(F.col("province") == "山东").count() == 1
