@@ -7,7 +7,7 @@ needs, and returns the result as a lazy DataFrame. Jobs whose result *is* a
 written table (JDBC append, upserts, partitioned export, text report,
 cleaning) write first and return the table read back; without a target they
 write to a new, empty table in the session's warehouse folder. Analyses with parameters take them as
-keyword arguments with the defaults of the original jobs.
+keyword arguments with defaults.
 """
 
 from __future__ import annotations
@@ -186,7 +186,7 @@ def markets_selling_product_by_province(
 def product_listing_share(
     spark: SparkSession, tables: str, province: str = "山东", product: str = "蛤蜊"
 ) -> DataFrame:
-    """Markets selling a product over distinct listings (as originally coded)."""
+    """Markets selling a product over the province's distinct market-product listings."""
     return markets.product_listing_share(valid_quotes(spark, tables), province, product)
 
 
@@ -339,7 +339,7 @@ def dearest_market_per_product(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trimmed_price_over_n(spark: SparkSession, tables: str, province: str = "山西") -> DataFrame:
-    """(sum - max - min) / n per product in a province (as originally coded)."""
+    """(sum - max - min) / n per product in a province."""
     return prices.trimmed_price_over_n(valid_quotes(spark, tables), province)
 
 

@@ -144,7 +144,7 @@ def similar_markets(
     return result
 
 
-# Reference SQL (brute force over all pairs, for tests only): top five similar markets.
+# The same result by brute force over all pairs, in DuckDB SQL for tests: top five similar markets.
 SIMILAR_MARKETS_TOP5_SQL = with_quotes(
     ", s AS (SELECT DISTINCT province, market, product FROM quotes), "
     "z AS (SELECT province, market, count(*) AS n FROM s GROUP BY 1, 2), "

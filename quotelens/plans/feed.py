@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelens.sources.provinces import province_tokens, read_province_list
 from quotelens.sources.quotes import CLASSIFIED_LINES_SQL, classify_lines, validation_reason, with_quotes
 
-# Reference SQL: province list entries (first token of each non-empty line).
+# DuckDB SQL for tests: province list entries (first token of each non-empty line).
 PROVINCE_ENTRIES_SQL = r"""
 SELECT line_no, t[1] AS province FROM (
   SELECT line_no, string_split_regex(regexp_replace(value, '[ \t\n\x0b\f\r]+$', ''), '[ \t\n\x0b\f\r]+') AS t

@@ -95,7 +95,7 @@ MARKETS_SELLING_PRODUCT_BY_PROVINCE_SQL = with_quotes(
 
 
 def product_listing_share(quotes: DataFrame, province: str = "山东", product: str = "蛤蜊") -> DataFrame:
-    """As the original job computes it: markets selling ``product`` / distinct listings.
+    """Markets of a province selling ``product``, divided by the province's distinct listings.
 
     The denominator counts distinct (market, product) pairs of the province,
     not markets, so the ratio is far smaller than a market share; see

@@ -144,7 +144,7 @@ DEAREST_MARKET_PER_PRODUCT_SQL = with_quotes(
 
 
 def trimmed_price_over_n(quotes: DataFrame, province: str = "山西") -> DataFrame:
-    """As the original job computes it: (sum - max - min) / n per product, two decimals.
+    """Per product in a province: (sum - max - min) / n, two decimals.
 
     The highest and lowest price are removed but the divisor stays n, which
     understates the mean (10, 10, 10 gives 3.33); :func:`trimmed_mean_price`
@@ -226,7 +226,7 @@ TRIMMED_MEAN_PRICE_SQL = (
 
 
 def top_price_quotes(quotes: DataFrame, provinces: Sequence[str] = NORTH_EAST, k: int = 10) -> DataFrame:
-    """As the original job computes it: the k dearest distinct (province, product, price).
+    """The k dearest distinct (province, product, price) triples in the chosen provinces.
 
     The market is dropped before de-duplication, so equal prices at two
     markets collapse and one product can appear several times; see

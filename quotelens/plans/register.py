@@ -19,7 +19,7 @@ from quotelens.sources.quotes import with_quotes
 
 REGISTER_COLUMNS = ("market_code", "revision_id", "market", "province", "city", "category", "status", "revised_at")
 
-# Reference SQL: the current revision of each market code.
+# The same result in DuckDB SQL, for tests: the current revision of each market code.
 MARKET_DIRECTORY_CURRENT_SQL = """
 SELECT market_code, revision_id, market, province, city, category, status, revised_at FROM (
   SELECT *, row_number() OVER (PARTITION BY market_code ORDER BY revised_at DESC, revision_id DESC) AS rn

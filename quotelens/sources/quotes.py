@@ -257,7 +257,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) over the raw ``quote_lines`` table: every
+# The same parsing in DuckDB SQL over the raw ``quote_lines`` table, for tests: every
 # line with its field count and typed fields. Tests compare the Spark job
 # with it; the white-space class and price pattern are spelled out because
 # DuckDB's ``\s`` differs from the JVM's.
@@ -282,14 +282,14 @@ FROM (
 )
 """
 
-# Reference SQL: the valid quotes of ``quote_lines`` (the cleaned table).
+# DuckDB SQL for tests: the valid quotes of ``quote_lines`` (the cleaned table).
 VALID_QUOTES_SQL = (
     "SELECT line_id, product, price, field3, market, province, city, quote_date, landed_at FROM ("
     + CLASSIFIED_LINES_SQL
     + ") WHERE is_valid"
 )
 
-# Reference SQL: the valid quotes of the tab feed ``tab_quote_lines``.
+# DuckDB SQL for tests: the valid quotes of the tab feed ``tab_quote_lines``.
 VALID_TAB_QUOTES_SQL = r"""
 SELECT line_id, t[1] AS product,
        CASE WHEN regexp_full_match(t[2], '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
@@ -307,19 +307,19 @@ FROM (
 WHERE len(t) = 6
 """
 
-# Reference SQL: the quarantine of rejected white-space lines.
+# DuckDB SQL for tests: the quarantine of rejected white-space lines.
 QUARANTINE_BAD_LINES_SQL = (
     "SELECT line_id, feed_file, line_no, value, CAST(field_count AS INTEGER) AS field_count FROM ("
     + CLASSIFIED_LINES_SQL
     + ") WHERE NOT is_valid"
 )
 
-# Reference SQL: distinct raw line texts with their copy counts.
+# DuckDB SQL for tests: distinct raw line texts with their copy counts.
 DEDUP_QUOTE_LINES_SQL = """
 SELECT value, count(*) AS copies, min(line_id) AS first_line_id FROM quote_lines GROUP BY value
 """
 
 
 def with_quotes(select_sql: str) -> str:
-    """Prefix reference SQL with a ``quotes`` CTE holding the valid quotes."""
+    """Prefix DuckDB SQL with a ``quotes`` CTE holding the valid quotes."""
     return "WITH quotes AS (" + VALID_QUOTES_SQL + ")\n" + select_sql

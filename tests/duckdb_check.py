@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL (DuckDB) on the same table folder and compare."""
+"""Run a job and its DuckDB SQL on the same table folder and compare the rows."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from quotelens.sources import quotes
 
 TABLES = ("quote_lines", "tab_quote_lines", "province_list", "market_directory")
 MODULES = (quotes, feed, markets, products, prices, series, register, assortment)
-# Jobs whose reference SQL is named for what it computes rather than for the job.
+# Jobs whose SQL is named for what it computes rather than for the job.
 SQL_FOR = {
     "parse_quotes": quotes.VALID_QUOTES_SQL,
     "parse_quotes_tab": quotes.VALID_TAB_QUOTES_SQL,
@@ -23,7 +23,7 @@ SQL_FOR = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def sql_for(name: str) -> str | None:
     if name in SQL_FOR:
         return SQL_FOR[name]
     for module in MODULES:

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns exactly what DuckDB returns on the same tables."""
+"""Every job with DuckDB SQL returns exactly what DuckDB returns on the same tables."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
-from reference import compare, reference_sql
+from duckdb_check import compare, sql_for
 
 from quotelens import jobs
 
@@ -33,9 +33,9 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, data_dir, name, folder):
+def test_job_matches_duckdb_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
-    sql = reference_sql(name)
+    sql = sql_for(name)
     assert sql is not None, name
     ok, detail = compare(getattr(jobs, name)(spark, tables), sql, tables)
     assert ok, detail

@@ -1,4 +1,4 @@
-"""A small hand-made feed with the expected answer of every original analysis.
+"""A small hand-made feed with the expected answer of the core analyses.
 
 The 27 lines are invented for the test; the last two are malformed (five
 and seven fields).
