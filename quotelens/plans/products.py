@@ -45,15 +45,17 @@ TOP_PROVINCES_BY_VARIETY_SQL = with_quotes(
 def common_products_of_top_provinces(quotes: DataFrame, k: int = 3) -> DataFrame:
     """Products quoted in every one of the k provinces with the most distinct products.
 
-    The top k (at most k rows, so broadcasting it is safe) is semi-joined to
-    the quotes; a product qualifies when it is seen in k distinct provinces,
-    so fewer than k provinces give an empty result.
+    Both the ranking and the division work on the distinct (province,
+    product) pairs, so the quotes are aggregated once. The top k (at most k
+    rows, so broadcasting it is safe) is semi-joined to the pairs; a product
+    qualifies when it is seen in k provinces, so fewer than k provinces give
+    an empty result.
     """
-    top = top_provinces_by_variety(quotes, k).select("province")
-    in_top = quotes.join(F.broadcast(top), "province", "left_semi")
+    pairs = quotes.select("province", "product").distinct()
+    variety = pairs.groupBy("province").agg(F.count(F.lit(1)).alias("product_count"))
+    top = ranked_top_k(variety, [F.desc("product_count"), F.asc("province")], k).select("province")
     return (
-        in_top.select("province", "product")
-        .distinct()
+        pairs.join(F.broadcast(top), "province", "left_semi")
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("_provinces"))
         .where(F.col("_provinces") == k)
