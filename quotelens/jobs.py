@@ -323,6 +323,11 @@ def median_price_per_product(spark: SparkSession, tables: str) -> DataFrame:
     return prices.median_price_per_product(valid_quotes(spark, tables))
 
 
+def product_price_quartiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact quartiles of each product's prices."""
+    return prices.product_price_quartiles(valid_quotes(spark, tables))
+
+
 def approx_median_price_per_product(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated median price per product."""
     return prices.approx_median_price_per_product(valid_quotes(spark, tables))

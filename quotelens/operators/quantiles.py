@@ -124,3 +124,28 @@ def exact_median(
     """Exact median of ``value`` per group, repeats counted, NULLs ignored (see :func:`weighted_median`)."""
     weights = value_weights(df, group, value)
     return weighted_median(weights, group, value, "_w", median_col, count_col, as_double)
+
+
+def nearest_rank_quantiles(
+    weights: DataFrame,
+    group: Sequence[str],
+    value: str,
+    probabilities: dict[str, float],
+    weight: str = "_w",
+) -> DataFrame:
+    """Exact nearest-rank quantiles per group of a weighted multiset.
+
+    For probability p in (0, 1] the quantile is the value at rank
+    ``ceil(p * n)`` of the group's n sorted values. Returns ``group, n`` and
+    one column per entry of ``probabilities`` (name to p).
+    """
+    cum = cumulative_weights(weights, group, value, weight)
+    ranks = {name: F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)) for name, p in probabilities.items()}
+    hit = None
+    for rank in ranks.values():
+        hit = _covers(rank, weight) if hit is None else hit | _covers(rank, weight)
+    picked = cum.where(hit)
+    return picked.groupBy(*group).agg(
+        F.max("_n").cast("long").alias("n"),
+        *[F.max(F.when(_covers(rank, weight), F.col(value))).alias(name) for name, rank in ranks.items()],
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.values import decimal_mean, exact_mean, round_half_up_ratio
-from quotelens.operators.quantiles import exact_median, value_weights, weighted_median
+from quotelens.operators.quantiles import exact_median, nearest_rank_quantiles, value_weights, weighted_median
 from quotelens.operators.ranking import ranked_top_k, top_k
 from quotelens.session import cut_lineage
 from quotelens.sources.quotes import VALID_TAB_QUOTES_SQL, classify_tab_lines, with_quotes
@@ -83,6 +83,36 @@ MEDIAN_PRICE_PER_PRODUCT_SQL = with_quotes(
 )
 
 
+def product_price_quartiles(quotes: DataFrame) -> DataFrame:
+    """Exact nearest-rank quartiles of each product's prices, repeats included.
+
+    ``q1``, ``median_rank`` and ``q3`` are the prices at ranks ceil(n/4),
+    ceil(n/2) and ceil(3n/4) of the n sorted prices; the interquartile range
+    is a spread measure that unit errors in a few quotes cannot move.
+    """
+    weights = value_weights(_priced(quotes), ["product"], "price")
+    q = nearest_rank_quantiles(weights, ["product"], "price", {"q1": 0.25, "median_rank": 0.5, "q3": 0.75})
+    return q.select(
+        "product",
+        F.col("n").alias("priced_count"),
+        F.col("q1").cast("double").alias("q1"),
+        F.col("median_rank").cast("double").alias("median_rank"),
+        F.col("q3").cast("double").alias("q3"),
+        (F.col("q3") - F.col("q1")).cast("double").alias("iqr"),
+    )
+
+
+PRODUCT_PRICE_QUARTILES_SQL = with_quotes(
+    "SELECT product, max(n) AS priced_count, "
+    "CAST(max(price) FILTER (WHERE rn = greatest(ceil(n * 0.25), 1)) AS DOUBLE) AS q1, "
+    "CAST(max(price) FILTER (WHERE rn = greatest(ceil(n * 0.5), 1)) AS DOUBLE) AS median_rank, "
+    "CAST(max(price) FILTER (WHERE rn = greatest(ceil(n * 0.75), 1)) AS DOUBLE) AS q3, "
+    "CAST(max(price) FILTER (WHERE rn = greatest(ceil(n * 0.75), 1)) - max(price) FILTER (WHERE rn = greatest(ceil(n * 0.25), 1)) AS DOUBLE) AS iqr "
+    "FROM (SELECT product, price, row_number() OVER (PARTITION BY product ORDER BY price) AS rn, "
+    "count(*) OVER (PARTITION BY product) AS n FROM quotes WHERE price IS NOT NULL) GROUP BY product"
+)
+
+
 def approx_median_price_per_product(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median estimate per product from a bounded-size quantile summary.
 

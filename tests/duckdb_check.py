@@ -20,6 +20,7 @@ SQL_FOR = {
     "append_market_counts_jdbc": markets.MARKETS_PER_PROVINCE_SQL,
     "upsert_market_counts": markets.MARKETS_PER_PROVINCE_SQL,
     "export_quotes_by_province": quotes.VALID_QUOTES_SQL,
+    "clean_feed": quotes.VALID_QUOTES_SQL,
 }
 
 
