@@ -38,10 +38,13 @@ def spread(lines: DataFrame) -> DataFrame:
     redistributed round-robin before parsing; a large feed already has
     more splits than cores and is left alone, so it never pays a shuffle.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    spark = lines.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the plan as it is
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Session helpers: the shared checkpoint folder used to cut lineage.
 
-Iterative jobs (label propagation, sigma clipping) cut their lineage each
-round with ``DataFrame.checkpoint()``, which writes to the cluster's shared
-checkpoint folder. That folder is the cluster's setting
-(``spark.checkpoint.dir``); the library only reads it and never invents a
-machine-local one.
+Iterative jobs (label propagation, sigma clipping, the similarity search)
+cut their lineage each round with ``DataFrame.checkpoint()``, which writes to
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``). Only when
+that is unset does the library name one, inside the session's warehouse
+folder.
 """
 
 from __future__ import annotations
@@ -12,23 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, or None when none is configured."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    The cluster's ``spark.checkpoint.dir`` is used when set. Where it is
+    unset, a ``_checkpoints`` folder in the session's warehouse folder
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is set as the
+    checkpoint folder, so iterative jobs still cut their lineage on shared
+    storage rather than on a machine-local disk.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError(
-            "iterative jobs need a shared checkpoint folder: set spark.checkpoint.dir "
-            "or call sparkContext.setCheckpointDir() before running them"
-        )
+    """Materialise ``df`` in the session's checkpoint folder and return it with a short lineage."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
