@@ -21,11 +21,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_trailing_whitespace(value: Column | str) -> Column:
-    """Remove the run of white space at the end of a line."""
-    return F.regexp_replace(_col(value), WHITESPACE + r"+\z", "")
-
-
 def strip_whitespace(value: Column | str) -> Column:
     """Remove leading and trailing feed white space (``F.trim`` only removes spaces)."""
     return F.regexp_replace(_col(value), r"\A" + WHITESPACE + r"+|" + WHITESPACE + r"+\z", "")
@@ -57,16 +52,6 @@ def drop_trailing_empty(tokens: Column | str) -> Column:
     return F.when((last > 1) & (F.get(t, last - 1) == ""), F.slice(t, 1, last - 1)).otherwise(t)
 
 
-def whitespace_field_count(value: Column | str) -> Column:
-    """Number of white-space tokens of a line, 0 for a line with nothing but white space."""
-    stripped = strip_trailing_whitespace(value)
-    return (
-        F.when(stripped == "", F.lit(0))
-        .otherwise(F.size(F.split(stripped, WHITESPACE + "+", -1)))
-        .cast("int")
-    )
-
-
 def strip_tab_line_end(value: Column | str) -> Column:
     """Remove one trailing carriage return, then every trailing tab."""
     return F.regexp_replace(F.regexp_replace(_col(value), r"\r\z", ""), r"\t+\z", "")

@@ -17,8 +17,6 @@ from quotelens.functions.text import strip_whitespace
 from quotelens.plans.markets import markets_per_province
 from quotelens.sources.quotes import with_quotes
 
-REGISTER_COLUMNS = ("market_code", "revision_id", "market", "province", "city", "category", "status", "revised_at")
-
 # The same result in DuckDB SQL, for tests: the current revision of each market code.
 MARKET_DIRECTORY_CURRENT_SQL = """
 SELECT market_code, revision_id, market, province, city, category, status, revised_at FROM (

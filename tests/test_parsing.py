@@ -107,3 +107,11 @@ def test_tab_dialect_keeps_spaces_and_empty_fields(spark):
     assert rows[0].product == "本地 黄瓜" and rows[0].price is None and rows[0].market == "平阳 北郊市场"
     assert rows[0].city == "平阳"
     assert rows[1].field3 == "" and rows[1].market == "" and rows[1].city == "d"
+
+
+def test_distinct_lines_keep_the_first_copy(spark):
+    from quotelens.sources.quotes import distinct_lines
+
+    lines = lines_df(spark, ["a 1 d m p c", "b 2 d m p c", "a 1 d m p c", "a 1 d m p c "])
+    got = sorted((r.line_id, r.value) for r in distinct_lines(lines).collect())
+    assert got == [(1, "a 1 d m p c"), (2, "b 2 d m p c"), (4, "a 1 d m p c ")]
