@@ -122,7 +122,8 @@ def start_markets_per_province(
     ).agg(F.count(F.lit(1)).alias("market_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table_sink.upsert(batch.sparkSession, batch, table, ["province"])
+        if not batch.isEmpty():
+            table_sink.upsert(batch.sparkSession, batch, table, ["province"])
 
     writer = (
         counts.writeStream.outputMode("update")
