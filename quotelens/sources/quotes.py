@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.functions.text import drop_trailing_empty, split_on_whitespace, tab_tokens
+from quotelens.functions.text import split_on_whitespace, tab_tokens
 from quotelens.functions.values import PRICE_TYPE, parse_price, parse_quote_date
 
 # Raw feed lines as delivered: one row per line of a feed file.
@@ -100,17 +100,22 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _classify(lines: DataFrame, split: Column, finish, count_blank_as_zero: bool) -> DataFrame:
+def _classify(lines: DataFrame, split: Column, trailing_empty: bool) -> DataFrame:
     # The split comes out of a one-element explode. Filters on anything
     # derived from it (validity, price, date) cannot be pushed below a
     # generator, so each line is split exactly once, however the caller
-    # filters; ``finish`` then works on the generated array.
+    # filters. With ``trailing_empty`` the split was taken on the raw line, so
+    # a trailing run of white space left one empty last token: it is not
+    # counted, and since dropping it shifts no other token, fields are read
+    # from the split as it is.
     staged = lines.select(*lines.columns, F.explode(F.array(split)).alias("_split"))
-    staged = staged.select(*lines.columns, finish(F.col("_split")).alias("_tokens"))
-    t = F.col("_tokens")
-    field_count = F.size(t)
-    if count_blank_as_zero:
-        field_count = F.when((F.size(t) == 1) & (F.get(t, 0) == ""), F.lit(0)).otherwise(field_count)
+    t = F.col("_split")
+    n = F.size(t)
+    if trailing_empty:
+        n = n - F.when((n > 1) & (F.get(t, n - 1) == ""), F.lit(1)).otherwise(F.lit(0))
+        field_count = F.when((n == 1) & (F.get(t, 0) == ""), F.lit(0)).otherwise(n)
+    else:
+        field_count = n
     fields = [F.get(t, i).alias(name) for i, name in enumerate(QUOTE_FIELDS)]
     out = staged.select(*lines.columns, field_count.cast("int").alias("field_count"), *fields)
     out = out.withColumn("is_valid", F.col("field_count") == FIELD_COUNT)
@@ -127,12 +132,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``is_valid``, the six fields (``price`` typed, ``price_text`` verbatim) and
     ``quote_date``.
     """
-    return _classify(lines, split_on_whitespace("value"), drop_trailing_empty, True)
+    return _classify(lines, split_on_whitespace("value"), True)
 
 
 def classify_tab_lines(lines: DataFrame) -> DataFrame:
     """As :func:`classify_lines`, for the strictly tab-separated dialect."""
-    return _classify(lines, tab_tokens("value"), lambda t: t, False)
+    return _classify(lines, tab_tokens("value"), False)
 
 
 def validation_reason(classified: DataFrame) -> DataFrame:
