@@ -10,17 +10,15 @@ distinct products. Three views:
 The similarity search is exact but never enumerates all pairs of markets
 sharing a product. Products are ordered rare-first; by the prefix-filter
 principle, two markets with Jaccard >= t must share a product among the
-first ``|A| - ceil(t|A|) + 1`` products of A. So each round probes only the
-rare prefix of each unresolved market, for a falling threshold t, and a
-market is resolved as soon as k candidates reach t (every market it did not
-meet is then below t). A product quoted by every market is the last in
-every order and is only probed for markets that are still unresolved when
-t reaches 0.
+first ``|A| - ceil(t|A|) + 1`` products of A. Each market is probed only as
+deep as its own threshold requires: a high common threshold first, then the
+Jaccard of its k-th best candidate so far. A product quoted by every market
+is the last in every order, so it is only probed for markets whose k-th best
+similarity is low enough to need it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -49,23 +47,58 @@ def market_product_components(quotes: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("province", "market", "component", "component_markets")
 
 
-DEFAULT_THRESHOLDS = (Fraction(1, 4), Fraction(1, 10), Fraction(1, 40), Fraction(0))
+FIRST_THRESHOLD = Fraction(1, 4)
+_OUT = ["rank", "other_province", "other_market", "shared_products", "jaccard"]
 
 
-def similar_markets(
-    quotes: DataFrame,
-    k: int = 5,
-    thresholds: Sequence[Fraction] = DEFAULT_THRESHOLDS,
-) -> DataFrame:
+def _candidates(tokens: DataFrame, others: DataFrame, pending: DataFrame) -> DataFrame:
+    """Exact Jaccard of every market met through the rare prefix of each pending market.
+
+    ``pending`` holds the markets to search with a threshold ``_tn / _td``
+    each: any market with Jaccard >= that threshold shares a product among
+    the first ``|A| - ceil(t|A|) + 1`` products of A in rare-first order, and
+    has a size within ``[t|A|, |A|/t]``.
+    """
+    p, q = F.col("_tn"), F.col("_td")
+    prefix = F.col("_size") - F.floor((F.col("_size") * p + q - 1) / q) + 1
+    probe = tokens.join(pending, MARKET).where(F.col("_pos") <= prefix)
+    met = probe.join(others, "product").where(
+        (F.col("province") != F.col("other_province")) | (F.col("market") != F.col("other_market"))
+    )
+    met = met.where((p == 0) | ((F.col("_osize") * q >= F.col("_size") * p) & (F.col("_osize") * p <= F.col("_size") * q)))
+    pairs = met.select(*MARKET, "_size", "_tn", "_td", "other_province", "other_market", "_osize").distinct()
+    shared = (
+        pairs.join(tokens.select(*MARKET, "product"), MARKET)
+        .join(
+            others.select("other_province", "other_market", "product"),
+            ["other_province", "other_market", "product"],
+            "left_semi",
+        )
+        .groupBy(*MARKET, "_size", "_tn", "_td", "other_province", "other_market", "_osize")
+        .agg(F.count(F.lit(1)).alias("shared_products"))
+    )
+    union = F.col("_size") + F.col("_osize") - F.col("shared_products")
+    order = Window.partitionBy(*MARKET).orderBy(F.desc("jaccard"), F.desc("shared_products"), "other_province", "other_market")
+    scored = shared.withColumn("_union", union).withColumn("jaccard", (F.col("shared_products") / F.col("_union")).cast("double"))
+    return scored.withColumn("rank", F.row_number().over(order)).withColumn(
+        "_reach",
+        F.count_if(F.col("shared_products") * q >= F.col("_union") * p).over(Window.partitionBy(*MARKET)),
+    )
+
+
+def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = FIRST_THRESHOLD) -> DataFrame:
     """For each market, the k other markets with the most similar assortment.
 
     Candidates share at least one product and are ordered by Jaccard
     similarity descending, then shared products descending, then
-    ``other_province`` and ``other_market`` ascending. The last threshold
-    must be 0, which probes every product of the markets still unresolved.
+    ``other_province`` and ``other_market`` ascending. A first round probes
+    every market's rare prefix for ``first_threshold``; a market with k
+    candidates at or above it is resolved. Every other market then knows the
+    Jaccard of its k-th best candidate so far (0 when it has fewer than k),
+    which bounds its true k-th best from below, and one more round probes its
+    prefix for exactly that threshold, which finds every market that can
+    rank in its top k.
     """
-    if thresholds[-1] != 0:
-        raise ValueError("the last threshold must be 0 so that every market is resolved")
     sets = market_assortments(quotes)
     freq = sets.groupBy("product").agg(F.count(F.lit(1)).alias("_df"))
     sizes = sets.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("_size"))
@@ -82,66 +115,29 @@ def similar_markets(
         "product",
         F.col("_size").alias("_osize"),
     )
-    pending = cut_lineage(sizes.select(*MARKET))
-    finished: list[DataFrame] = []
-    for t in thresholds:
-        p, q = t.numerator, t.denominator
-        # Number of leading (rarest) products of A that any market with Jaccard >= t must hit.
-        prefix = F.col("_size") - F.floor((F.col("_size") * p + (q - 1)) / q) + 1
-        probe = tokens.join(pending, MARKET, "left_semi").where(F.col("_pos") <= prefix)
-        met = probe.join(others, "product").where(
-            (F.col("province") != F.col("other_province")) | (F.col("market") != F.col("other_market"))
-        )
-        if p:
-            # Jaccard >= t needs t|A| <= |B| <= |A|/t.
-            met = met.where((F.col("_osize") * q >= F.col("_size") * p) & (F.col("_osize") * p <= F.col("_size") * q))
-        pairs = met.select(*MARKET, "_size", "other_province", "other_market", "_osize").distinct()
-        own = tokens.select(*MARKET, "product")
-        shared = (
-            pairs.join(own, MARKET)
-            .join(
-                others.select("other_province", "other_market", "product"),
-                ["other_province", "other_market", "product"],
-                "left_semi",
-            )
-            .groupBy(*MARKET, "other_province", "other_market", "_size", "_osize")
-            .agg(F.count(F.lit(1)).alias("shared_products"))
-        )
-        union = F.col("_size") + F.col("_osize") - F.col("shared_products")
-        scored = shared.withColumn("_union", union).withColumn(
-            "jaccard", (F.col("shared_products") / F.col("_union")).cast("double")
-        )
-        order = Window.partitionBy(*MARKET).orderBy(
-            F.desc("jaccard"), F.desc("shared_products"), "other_province", "other_market"
-        )
-        reach = F.count_if(F.col("shared_products") * q >= F.col("_union") * p).over(Window.partitionBy(*MARKET))
-        ranked = cut_lineage(
-            scored.withColumn("_reach", reach).withColumn("rank", F.row_number().over(order))
-        )
-        done = (
-            ranked.select(*MARKET).distinct()
-            if p == 0
-            else ranked.where(F.col("_reach") >= k).select(*MARKET).distinct()
-        )
-        finished.append(
-            ranked.join(done, MARKET, "left_semi")
-            .where(F.col("rank") <= k)
-            .select(
-                *MARKET,
-                F.col("rank").cast("long").alias("rank"),
-                "other_province",
-                "other_market",
-                "shared_products",
-                "jaccard",
-            )
-        )
-        pending = cut_lineage(pending.join(done, MARKET, "left_anti"))
-        if p and pending.limit(1).count() == 0:
-            break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result
+    first = sizes.select(*MARKET, F.lit(first_threshold.numerator).alias("_tn"), F.lit(first_threshold.denominator).alias("_td"))
+    round1 = cut_lineage(_candidates(tokens, others, first))
+    resolved = round1.where(F.col("_reach") >= k).select(*MARKET).distinct()
+    kth = round1.where(F.col("rank") == k).select(
+        *MARKET, F.col("shared_products").alias("_tn"), F.col("_union").alias("_td")
+    )
+    second = (
+        sizes.select(*MARKET)
+        .join(resolved, MARKET, "left_anti")
+        .join(kth, MARKET, "left")
+        .select(*MARKET, F.coalesce("_tn", F.lit(0)).alias("_tn"), F.coalesce("_td", F.lit(1)).alias("_td"))
+    )
+    round2 = _candidates(tokens, others, second)
+    top1 = round1.join(resolved, MARKET, "left_semi").where(F.col("rank") <= k)
+    top2 = round2.where(F.col("rank") <= k)
+    return top1.select(*MARKET, *_OUT).unionByName(top2.select(*MARKET, *_OUT)).select(
+        *MARKET,
+        F.col("rank").cast("long").alias("rank"),
+        "other_province",
+        "other_market",
+        "shared_products",
+        "jaccard",
+    )
 
 
 # The same result by brute force over all pairs, in DuckDB SQL for tests: top five similar markets.

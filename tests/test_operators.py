@@ -140,13 +140,14 @@ def test_similar_markets_match_all_pairs(spark, seed):
     assert got == _brute_similar(rows)
 
 
-def test_similar_markets_threshold_schedule_does_not_change_results(spark):
+@pytest.mark.parametrize("first", [Fraction(0), Fraction(1, 10), Fraction(1, 2), Fraction(1)])
+def test_similar_markets_first_threshold_does_not_change_results(spark, first):
     rng = random.Random(4)
     rows = [(f"p{rng.randint(0, 12)}", 1, "prov", f"m{m}") for m in range(25) for _ in range(4)]
+    rows += [("alone", 1, "prov", "hermit")]
     df = quotes_df(spark, rows)
-    a = sorted(tuple(r) for r in assortment.similar_markets(df).collect())
-    b = sorted(tuple(r) for r in assortment.similar_markets(df, thresholds=(Fraction(0),)).collect())
-    assert a == b
+    got = {tuple(r) for r in assortment.similar_markets(df, first_threshold=first).collect()}
+    assert got == _brute_similar(rows)
 
 
 def test_heavy_hitters_and_distinct_estimates_meet_their_bounds(spark):
