@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.operators.graph import bipartite_components
+from quotelens.operators.ranking import top_k_per_group
 from quotelens.session import cut_lineage
 from quotelens.sources.quotes import with_quotes
 
@@ -78,14 +79,18 @@ def _candidates(tokens: DataFrame, others: DataFrame, pending: DataFrame) -> Dat
         .agg(F.count(F.lit(1)).alias("shared_products"))
     )
     union = F.col("_size") + F.col("_osize") - F.col("shared_products")
-    order = Window.partitionBy(*MARKET).orderBy(F.desc("jaccard"), F.desc("shared_products"), "other_province", "other_market")
-    scored = shared.withColumn("_union", union).withColumn("jaccard", (F.col("shared_products") / F.col("_union")).cast("double"))
-    return scored.withColumn("rank", F.row_number().over(order)).withColumn(
-        "_reach",
-        F.count_if(F.col("shared_products") * q >= F.col("_union") * p).over(Window.partitionBy(*MARKET)),
+    return shared.withColumn("_union", union).withColumn(
+        "jaccard", (F.col("shared_products") / F.col("_union")).cast("double")
     )
 
 
+def _top(scored: DataFrame, k: int) -> DataFrame:
+    # row_number() <= k is planned as a WindowGroupLimit: each task keeps k
+    # candidates per market before the shuffle, however many a market has.
+    order = [F.desc("jaccard"), F.desc("shared_products"), F.asc("other_province"), F.asc("other_market")]
+    return top_k_per_group(scored, MARKET, order, k)
+
+
 def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = FIRST_THRESHOLD) -> DataFrame:
     """For each market, the k other markets with the most similar assortment.
 
@@ -117,20 +122,19 @@ def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = F
     )
     first = sizes.select(*MARKET, F.lit(first_threshold.numerator).alias("_tn"), F.lit(first_threshold.denominator).alias("_td"))
     round1 = cut_lineage(_candidates(tokens, others, first))
-    resolved = round1.where(F.col("_reach") >= k).select(*MARKET).distinct()
-    kth = round1.where(F.col("rank") == k).select(
-        *MARKET, F.col("shared_products").alias("_tn"), F.col("_union").alias("_td")
-    )
+    reach = round1.where(F.col("shared_products") * F.col("_td") >= F.col("_union") * F.col("_tn"))
+    resolved = reach.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("_reach")).where(F.col("_reach") >= k).select(*MARKET)
+    top1 = cut_lineage(_top(round1, k))
+    kth = top1.where(F.col("rank") == k).select(*MARKET, F.col("shared_products").alias("_tn"), F.col("_union").alias("_td"))
     second = (
         sizes.select(*MARKET)
         .join(resolved, MARKET, "left_anti")
         .join(kth, MARKET, "left")
         .select(*MARKET, F.coalesce("_tn", F.lit(0)).alias("_tn"), F.coalesce("_td", F.lit(1)).alias("_td"))
     )
-    round2 = _candidates(tokens, others, second)
-    top1 = round1.join(resolved, MARKET, "left_semi").where(F.col("rank") <= k)
-    top2 = round2.where(F.col("rank") <= k)
-    return top1.select(*MARKET, *_OUT).unionByName(top2.select(*MARKET, *_OUT)).select(
+    top2 = _top(_candidates(tokens, others, second), k)
+    done1 = top1.join(resolved, MARKET, "left_semi")
+    return done1.select(*MARKET, *_OUT).unionByName(top2.select(*MARKET, *_OUT)).select(
         *MARKET,
         F.col("rank").cast("long").alias("rank"),
         "other_province",
