@@ -443,14 +443,15 @@ def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0, max_rounds: int
     not quotes. A round is one partial aggregate per product (count, sum and
     sum of squares from exact decimals) and a join of the kept prices with
     those per-product statistics, keeping ``|p - mean| <= c * sd``; the kept
-    set is checkpointed. A product's round counts as removing something when
-    its kept count shrinks. Rounds stop when no product's count changes.
+    set is checkpointed. Rounds stop when no price is removed. A product's
+    ``rounds`` counts the rounds in which its kept count shrank, read from the
+    small per-round statistics at the end.
     """
     priced = _priced(quotes)
     kept = cut_lineage(priced.groupBy("product", "price").agg(F.count(F.lit(1)).alias("_w")))
-    previous = None
-    rounds = None
-    for _ in range(max_rounds):
+    total = kept.agg(F.sum("_w")).collect()[0][0] or 0
+    history = []
+    for step in range(max_rounds):
         stats = kept.groupBy("product").agg(
             F.sum("_w").alias("_n"),
             F.sum(F.col("price") * F.col("_w")).alias("_s1"),
@@ -459,34 +460,33 @@ def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0, max_rounds: int
         mean = F.col("_s1").cast("double") / F.col("_n")
         var = F.greatest(F.col("_s2").cast("double") / F.col("_n") - mean * mean, F.lit(0.0))
         stats = stats.select("product", "_n", "_s1", mean.alias("_mean"), F.sqrt(var).alias("_sd"))
-        if previous is None:
-            rounds = stats.select("product", F.col("_n").alias("_orig"), F.lit(0).alias("rounds"))
-        else:
-            shrunk = stats.join(previous.select("product", F.col("_n").alias("_was")), "product").where(
-                F.col("_n") < F.col("_was")
-            )
-            if shrunk.limit(1).count() == 0:
-                break
-            rounds = cut_lineage(
-                rounds.join(shrunk.select("product", F.lit(1).alias("_hit")), "product", "left").select(
-                    "product", "_orig", (F.col("rounds") + F.coalesce("_hit", F.lit(0))).alias("rounds")
-                )
-            )
+        history.append(stats.select("product", "_n", F.lit(step).alias("_step")))
         deviation = F.abs(F.col("price").cast("double") - F.col("_mean"))
-        kept = cut_lineage(
+        nxt = cut_lineage(
             kept.join(stats.select("product", "_mean", "_sd"), "product")
             .where(deviation <= F.col("_sd") * F.lit(c))
             .select("product", "price", "_w")
         )
-        previous = stats
+        remaining = nxt.agg(F.sum("_w")).collect()[0][0] or 0
+        if remaining == total:
+            break
+        kept, total = nxt, remaining
     else:
         raise RuntimeError(f"clipping did not settle within {max_rounds} rounds")
-    return previous.join(rounds, "product").select(
+    counts = history[0]
+    for part in history[1:]:
+        counts = counts.unionByName(part)
+    shrank = F.col("_n") < F.lag("_n").over(Window.partitionBy("product").orderBy("_step"))
+    tally = counts.withColumn("_shrank", shrank).groupBy("product").agg(
+        F.count_if("_shrank").alias("rounds"), F.max_by("_n", "_step").alias("kept_count"), F.max("_n").alias("_orig")
+    )
+    sums = kept.groupBy("product").agg(F.sum(F.col("price") * F.col("_w")).alias("_s"))
+    return tally.join(sums, "product").select(
         "product",
-        F.col("_n").cast("long").alias("kept_count"),
-        (F.col("_orig") - F.col("_n")).cast("long").alias("removed_count"),
+        F.col("kept_count").cast("long").alias("kept_count"),
+        (F.col("_orig") - F.col("kept_count")).cast("long").alias("removed_count"),
         F.col("rounds").cast("int").alias("rounds"),
-        (F.col("_s1").cast("double") / F.col("_n")).alias("clipped_mean"),
+        (F.col("_s").cast("double") / F.col("kept_count")).alias("clipped_mean"),
     )
 
 
