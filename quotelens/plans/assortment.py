@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quotelens.operators.graph import bipartite_components
 from quotelens.operators.ranking import top_k_per_group
 from quotelens.session import cut_lineage
-from quotelens.sources.quotes import with_quotes
+from quotelens.sources.quotes import VALID_QUOTES_SQL, with_quotes
 
 MARKET = ["province", "market"]
 
@@ -48,6 +48,19 @@ def market_product_components(quotes: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("province", "market", "component", "component_markets")
 
 
+# The same result in DuckDB SQL, for tests: products reachable from each market
+# through shared products, by a recursive query; the least one names the component.
+MARKET_PRODUCT_COMPONENTS_SQL = (
+    "WITH RECURSIVE quotes AS (" + VALID_QUOTES_SQL + "), "
+    "e AS (SELECT DISTINCT province, market, product FROM quotes), "
+    "reach(province, market, product) AS (SELECT province, market, product FROM e UNION "
+    "SELECT r.province, r.market, e2.product FROM reach r JOIN e e1 ON e1.product = r.product "
+    "JOIN e e2 ON e2.province = e1.province AND e2.market = e1.market), "
+    "comp AS (SELECT province, market, min(product) AS component FROM reach GROUP BY province, market) "
+    "SELECT province, market, component, count(*) OVER (PARTITION BY component) AS component_markets FROM comp"
+)
+
+
 FIRST_THRESHOLD = Fraction(1, 4)
 _OUT = ["rank", "other_province", "other_market", "shared_products", "jaccard"]
 

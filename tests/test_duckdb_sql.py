@@ -27,7 +27,7 @@ JOBS = [
     "daily_product_price_index", "price_change_day_over_day", "rolling_7day_mean_price",
     "market_directory_current", "market_directory_history", "market_renames", "registered_markets_without_quotes",
     "quoted_markets_not_registered", "registered_vs_quoted_markets", "append_market_counts_jdbc",
-    "upsert_market_counts", "export_quotes_by_province", "market_count_report_lines", "similar_markets_top5", "clean_feed", "product_price_quartiles",
+    "upsert_market_counts", "export_quotes_by_province", "market_count_report_lines", "similar_markets_top5", "clean_feed", "product_price_quartiles", "market_product_components",
 ]
 
 
