@@ -1,0 +1 @@
+"""The analyses, as DataFrame-to-DataFrame functions over cleaned quotes, lines or the register."""

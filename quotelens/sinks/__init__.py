@@ -1,0 +1 @@
+"""Result sinks: JDBC append, snapshot tables with merges, partitioned exports."""

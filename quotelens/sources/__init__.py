@@ -1,0 +1 @@
+"""Readers and the cleaning job: quote feeds in two dialects and the province list."""
