@@ -173,13 +173,16 @@ SIMILAR_MARKETS_TOP5_SQL = with_quotes(
 )
 
 
-def market_clusters_by_assortment(quotes: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+def market_clusters_by_assortment(
+    quotes: DataFrame, k: int = 8, seed: int = 7, profile_size: int = 5
+) -> DataFrame:
     """Cluster markets by the mix of products they quote, with k-means on assortment vectors.
 
     Each market becomes a binary vector over the products, scaled to unit
     length, and k-means with cosine
     distance (distributed k-means||) groups them. Returns the cluster of
-    each market and the number of markets in that cluster.
+    each market, the number of markets in that cluster and the cluster's
+    profile: its ``profile_size`` products quoted by the most of its markets.
     """
     from pyspark.ml.feature import CountVectorizer, Normalizer
     from pyspark.ml.clustering import KMeans
@@ -192,4 +195,21 @@ def market_clusters_by_assortment(quotes: DataFrame, k: int = 8, seed: int = 7)
         *MARKET, F.size("_products").cast("long").alias("product_count"), F.col("prediction").alias("cluster")
     )
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_markets"))
-    return assigned.join(sizes, "cluster").select(*MARKET, "product_count", "cluster", "cluster_markets")
+    # A cluster's profile: the products quoted by the most of its markets.
+    reach = (
+        market_assortments(quotes)
+        .join(assigned.select(*MARKET, "cluster"), MARKET)
+        .groupBy("cluster", "product")
+        .agg(F.count(F.lit(1)).alias("_markets"))
+    )
+    leading = top_k_per_group(reach, ["cluster"], [F.desc("_markets"), F.asc("product")], profile_size)
+    profiles = leading.groupBy("cluster").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "product"))), lambda x: x["product"]).alias(
+            "cluster_top_products"
+        )
+    )
+    return (
+        assigned.join(sizes, "cluster")
+        .join(profiles, "cluster")
+        .select(*MARKET, "product_count", "cluster", "cluster_markets", "cluster_top_products")
+    )

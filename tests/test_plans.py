@@ -61,3 +61,9 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, tables):
 def test_top_k_broadcast_is_bounded(spark, tables):
     text = plan(jobs.common_products_of_top_provinces(spark, tables))
     assert "BroadcastExchange" in text and "TakeOrderedAndProject" in text
+
+
+def test_similarity_ranking_is_limited_per_task(spark, tables):
+    df = jobs.similar_markets_top5(spark, tables)
+    df.collect()
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
