@@ -21,11 +21,16 @@ from quotelens.sinks import jdbc as jdbc_sink
 from quotelens.sinks import tables as table_sink
 
 
+# Readers of the input tables: useful from Python, not jobs of their own.
+READERS = {"quote_lines", "tab_quote_lines", "province_lines", "market_directory", "valid_quotes", "province_entries"}
+
+
 def job_names() -> list[str]:
+    """Every function of :mod:`quotelens.jobs` that runs a job over a table folder."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "tables"] and not name.startswith("_"):
+        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "tables"] and name not in READERS:
             names.append(name)
     return sorted(names)
 
