@@ -149,56 +149,6 @@ PRICE_UNITS = 10_000  # prices are kept in ten-thousandths, the scale of DECIMAL
 DAILY_BUCKETS = 16
 
 
-def _day_totals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Running (count, price units) per series of one (quote date, bucket); emitted when final.
-
-    ``key`` is (quote_date, bucket, deadline in epoch milliseconds).
-    """
-    quote_date, _, deadline_ms = key
-    if state.hasTimedOut:
-        provinces, products, counts, units = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "quote_date": [quote_date] * len(counts),
-                "province": list(provinces),
-                "product": list(products),
-                "quote_count": list(counts),
-                "price_units": list(units),
-            }
-        )
-        return
-    parts = []
-    if state.exists:
-        provinces, products, counts, units = state.get
-        parts.append(
-            pd.DataFrame({"province": list(provinces), "product": list(products), "n": list(counts), "u": list(units)})
-        )
-    for batch in batches:
-        if len(batch):
-            sums = batch.groupby(["province", "product"], sort=False, dropna=False)["_units"].agg(["size", "sum"])
-            parts.append(sums.reset_index().rename(columns={"size": "n", "sum": "u"}))
-    if not parts:
-        return
-    merged = (
-        pd.concat(parts, ignore_index=True)
-        .groupby(["province", "product"], sort=False, dropna=False)[["n", "u"]]
-        .sum()
-        .reset_index()
-    )
-    state.update(
-        (
-            merged["province"].tolist(),
-            merged["product"].tolist(),
-            [int(x) for x in merged["n"]],
-            [int(x) for x in merged["u"]],
-        )
-    )
-    state.setTimeoutTimestamp(int(deadline_ms))
-
-
 def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay: str = "0 seconds") -> DataFrame:
     """Streaming daily totals per (quote_date, province, product), emitted after the lateness limit.
 
@@ -210,6 +160,54 @@ def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay:
     series) and updated with vectorised pandas sums, one call per key and
     micro-batch.
     """
+    def day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Running (count, price units) per series of one (quote date, bucket); emitted when final.
+
+        ``key`` is (quote_date, bucket, deadline in epoch milliseconds). Defined
+        here so that it is shipped to the workers by value.
+        """
+        quote_date, _, deadline_ms = key
+        if state.hasTimedOut:
+            provinces, products, counts, units = state.get
+            state.remove()
+            yield pd.DataFrame(
+                {
+                    "quote_date": [quote_date] * len(counts),
+                    "province": list(provinces),
+                    "product": list(products),
+                    "quote_count": list(counts),
+                    "price_units": list(units),
+                }
+            )
+            return
+        parts = []
+        if state.exists:
+            provinces, products, counts, units = state.get
+            parts.append(
+                pd.DataFrame({"province": list(provinces), "product": list(products), "n": list(counts), "u": list(units)})
+            )
+        for batch in batches:
+            if len(batch):
+                sums = batch.groupby(["province", "product"], sort=False, dropna=False)["_units"].agg(["size", "sum"])
+                parts.append(sums.reset_index().rename(columns={"size": "n", "sum": "u"}))
+        if not parts:
+            return
+        merged = (
+            pd.concat(parts, ignore_index=True)
+            .groupby(["province", "product"], sort=False, dropna=False)[["n", "u"]]
+            .sum()
+            .reset_index()
+        )
+        state.update(
+            (
+                merged["province"].tolist(),
+                merged["product"].tolist(),
+                [int(x) for x in merged["n"]],
+                [int(x) for x in merged["u"]],
+            )
+        )
+        state.setTimeoutTimestamp(int(deadline_ms))
+
     deadline = F.date_add("quote_date", lateness_days)
     counted = (
         F.col("is_valid")
@@ -235,7 +233,7 @@ def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay:
         )
     )
     totals = quotes.groupBy("quote_date", "_bucket", "_deadline_ms").applyInPandasWithState(
-        _day_totals,
+        day_totals,
         DAILY_OUTPUT_SCHEMA,
         DAILY_STATE_SCHEMA,
         "append",
