@@ -358,16 +358,19 @@ DAILY_PROVINCE_COVERAGE_SQL = with_quotes(
 def report_lines(df: DataFrame, template: str = DEFAULT_REPORT_TEMPLATE) -> DataFrame:
     """Render each row as one sentence: ``{column}`` placeholders take the row's values.
 
-    Numbers are written in plain decimal, without separators or padding.
+    Values are written as plain text (numbers without separators or
+    padding); ``{column:spec}`` formats with a printf-style spec instead,
+    e.g. ``{avg_price:.2f}`` for two decimals.
     """
     parts = []
     rest = template
     while "{" in rest:
         head, _, tail = rest.partition("{")
-        name, _, rest = tail.partition("}")
+        field, _, rest = tail.partition("}")
+        name, _, spec = field.partition(":")
         if head:
             parts.append(F.lit(head))
-        parts.append(F.col(name).cast("string"))
+        parts.append(F.format_string("%" + spec, F.col(name)) if spec else F.col(name).cast("string"))
     if rest:
         parts.append(F.lit(rest))
     return df.select(F.concat(*parts).alias("line"))

@@ -167,3 +167,9 @@ def test_price_lists_keep_repeats_sorted(quotes):
 def test_report_lines(quotes):
     got = sorted(r.line for r in markets.market_count_report_lines(quotes).collect())
     assert "山东省市场数量有4个" in got and len(got) == 6
+
+
+def test_report_lines_with_a_format_spec(spark):
+    df = spark.createDataFrame([("土豆", 2.345), ("香菜", 0.225)], "product string, avg_price double")
+    got = sorted(r.line for r in markets.report_lines(df, "{product}均价{avg_price:.2f}元").collect())
+    assert got == ["土豆均价2.35元", "香菜均价0.23元"]
