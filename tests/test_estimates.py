@@ -74,3 +74,27 @@ def test_forecast_follows_a_straight_line(spark):
     assert r.daily_trend == pytest.approx(0.1)
     assert r.last_quote_date == start + dt.timedelta(days=19)
     assert r.forecast_mean_price == pytest.approx(3.9 + 0.1 * 4)
+
+
+def _clip(values, c=3.0):
+    kept, rounds = list(values), 0
+    while True:
+        m = sum(kept) / len(kept)
+        s = (sum((x - m) ** 2 for x in kept) / len(kept)) ** 0.5
+        nxt = [x for x in kept if abs(x - m) <= c * s]
+        if len(nxt) == len(kept):
+            return kept, rounds
+        kept, rounds = nxt, rounds + 1
+
+
+def test_sigma_clipping_matches_plain_python_on_tables(spark, tables):
+    by_product = {}
+    for r in jobs.valid_quotes(spark, tables).where("price IS NOT NULL").select("product", "price").collect():
+        by_product.setdefault(r.product, []).append(float(r.price))
+    got = {r.product: r for r in jobs.sigma_clipped_mean_price(spark, tables).collect()}
+    assert set(got) == set(by_product)
+    for product, values in by_product.items():
+        kept, rounds = _clip(values)
+        r = got[product]
+        assert (r.kept_count, r.removed_count, r.rounds) == (len(kept), len(values) - len(kept), rounds), product
+        assert r.clipped_mean == pytest.approx(sum(kept) / len(kept), rel=1e-9)
