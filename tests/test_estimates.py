@@ -98,3 +98,22 @@ def test_sigma_clipping_matches_plain_python_on_tables(spark, tables):
         r = got[product]
         assert (r.kept_count, r.removed_count, r.rounds) == (len(kept), len(values) - len(kept), rounds), product
         assert r.clipped_mean == pytest.approx(sum(kept) / len(kept), rel=1e-9)
+
+
+def test_forecast_matches_numpy_least_squares(spark, data_dir):
+    import numpy as np
+
+    tables = os.path.join(data_dir, "sf0.01")
+    quotes = jobs.valid_quotes(spark, tables).where("price IS NOT NULL AND quote_date IS NOT NULL")
+    daily = {}
+    for r in quotes.groupBy("province", "product", "quote_date").agg({"price": "avg"}).collect():
+        daily.setdefault((r.province, r.product), []).append((r.quote_date.toordinal(), float(r[3])))
+    got = {(r.province, r.product): r for r in jobs.next_week_price_forecast(spark, tables).collect()}
+    assert set(got) == set(daily)
+    for key, points in daily.items():
+        last = max(d for d, _ in points)
+        recent = [(d - last, y) for d, y in points if d > last - 28]
+        x = np.array([p[0] for p in recent], dtype=float)
+        y = np.array([p[1] for p in recent])
+        slope, intercept = (np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean()))
+        assert got[key].forecast_mean_price == pytest.approx(intercept + slope * 4.0, rel=1e-6, abs=1e-6), key
