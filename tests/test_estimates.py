@@ -117,3 +117,16 @@ def test_forecast_matches_numpy_least_squares(spark, data_dir):
         y = np.array([p[1] for p in recent])
         slope, intercept = (np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean()))
         assert got[key].forecast_mean_price == pytest.approx(intercept + slope * 4.0, rel=1e-6, abs=1e-6), key
+
+
+def test_anomaly_model_catches_unit_errors_on_tables(spark, tables):
+    from pyspark.sql import functions as F
+
+    scored = jobs.price_anomaly_model(spark, tables)
+    medians = jobs.median_price_per_product(spark, tables).select("product", "median_price")
+    ratio = F.col("price") / F.col("median_price")
+    far = scored.join(medians, "product").where((ratio >= 8) | (ratio <= 0.125))
+    total, flagged = scored.count(), scored.where("is_anomaly").count()
+    far_total, far_flagged = far.count(), far.where("is_anomaly").count()
+    assert far_total > 0 and far_flagged >= 0.95 * far_total
+    assert flagged <= 0.03 * total
