@@ -67,3 +67,22 @@ def test_similarity_ranking_is_limited_per_task(spark, tables):
     df = jobs.similar_markets_top5(spark, tables)
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+# Jobs that write tables or iterate with checkpoints run work when called; the
+# rest only plan, so their physical plans can be checked for every job.
+ACTING_JOBS = {
+    "append_market_counts_jdbc", "upsert_market_counts", "export_quotes_by_province", "market_count_report_lines",
+    "clean_feed", "market_directory_current", "market_product_components", "similar_markets_top5",
+    "sigma_clipped_mean_price", "market_clusters_by_assortment",
+}
+
+
+def test_no_job_plans_a_cross_or_nested_loop_join(spark, tables):
+    from quotelens.__main__ import job_names
+
+    for name in job_names():
+        if name in ACTING_JOBS:
+            continue
+        text = plan(getattr(jobs, name)(spark, tables))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
