@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import read_table
+from .storage import read_table, stored
 from .text import by_bytes
 
 MIN_CHARS = 10
@@ -67,7 +67,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("rest"))
     id_type = rows.schema["id"].dataType.simpleString()
     lines = rows.select("id", "text").where("id IS NOT NULL").mapInArrow(_document_lines(min_chars), f"id {id_type}, key binary")
-    repeated = lines.groupBy("key").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select("key", "owner")
+    # Stored, so that both sides of the join are shuffled for it and Spark can split the task of a very common line.
+    repeated = stored(lines.groupBy("key").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select("key", "owner"))
     dropped = lines.join(repeated, "key").where("id > owner").groupBy("id").agg(F.collect_set("key").alias("dropped"))
     cleaned = F.arrow_udf(_without(min_chars), "text string, n_lines long, n_dropped long")
     out = rows.join(dropped, "id", "left").select("rest", cleaned("text", "dropped").alias("cleaned"))
