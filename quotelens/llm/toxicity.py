@@ -26,7 +26,7 @@ PREFIX_BYTES = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 #: Labelled documents of each class that training reads at most.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 #: Zero vectors after each document, so that filters don't reach into the next and an empty one has a position.
 PADDING = max(WIDTHS) - 1
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -175,19 +175,17 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((scores[order[cut]] + scores[order[min(cut + 1, len(order) - 1)]]) / 2)
 
 
-def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 600, seed: int = 7) -> ToxicityModel:
-    """Trains on rows (id, text, lang, label); label 1 is toxic, rows without a label are left out.
+def fit(docs: DataFrame, marks: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 600, seed: int = 7) -> ToxicityModel:
+    """Trains on documents (id, text, lang) and their marks (id, label), where label 1 is toxic and 0 is not.
 
     At most `per_class` documents of each label are read, chosen by a hash of their id; their whole texts
     are hashed in Spark tasks, and only table rows come to the driver. Half of them give the words' first
     evidence, the other half train the network and set the thresholds, so rare words aren't trusted twice.
     Without documents of both labels every score is 0.
     """
-    labelled = labelled.where("label IS NOT NULL AND id IS NOT NULL")
-    sample = None
-    for label in (0, 1):
-        own = labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class)
-        sample = own if sample is None else sample.union(own)
+    marks = marks.where("label IN (0, 1) AND id IS NOT NULL").groupBy("id").agg(F.max("label").alias("label"))
+    chosen = [marks.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class) for label in (0, 1)]
+    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "id")  # at most 2 * per_class marks
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = WordRows()
@@ -229,8 +227,8 @@ def _held_out(id_col: str) -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Trains on documents (doc_id, text, lang) that `labels` (doc_id, toxic) marks, without the held-out fifth."""
-    marked = labels.where(~_held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return fit(docs.select("doc_id", "text", "lang").join(marked, "doc_id").select(F.col("doc_id").alias("id"), "text", "lang", "label"))
+    marks = labels.where(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return fit(docs.select(F.col("doc_id").alias("id"), "text", "lang"), marks)
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
