@@ -114,7 +114,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nd
             between[old] -= right
             between[:, old] -= left
             between[old, old] -= self_pairs
-            rows, columns = between.sum(axis=1), between.sum(axis=0)
+            rows, columns = between.sum(axis=1) + left, between.sum(axis=0) + right
             gain = (log(between + right) - log(between)).sum(axis=1) + (log(between + left[:, None]) - log(between)).sum(axis=0)
             diagonal = np.diag(between)
             gain += log(diagonal + right + left + self_pairs) - log(diagonal + right) - log(diagonal + left) + log(diagonal)
@@ -153,7 +153,15 @@ def fit(texts: DataFrame) -> ClassModel:
     counted = texts.select("text").mapInArrow(_word_counts, "word long, ending int, count long")
     counts = stored(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()  # a table of fixed size
+    # The most frequent words by steps of an eighth of a power of two, as many as fit; a sort would send that many from every task.
+    level = F.floor(F.log2("count") * 8)
+    lowest, room = 0, FREQUENT_WORDS
+    for step, n in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            lowest = step + 1
+            break
+    top = counts.where((level >= lowest) | (F.col("word") == int(END))).toPandas().sort_values(["count", "word"], ascending=[False, True])
     hashes, found = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["count"].to_numpy(dtype=np.int64)
     units = np.full(len(hashes), -1)
     units[hashes == END] = 0

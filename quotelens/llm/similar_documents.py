@@ -159,7 +159,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = candidates.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
     placed = candidates.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
     # A block meets every block of its group once; the pair of blocks is a task's key.
-    chosen = placed.select(F.col("first").alias("id"), "group", "n_docs", "content", "block", "blocks").join(texts, "id")
+    chosen = placed.select(F.col("first").alias("id"), "group", "n_docs", "content", "block", "blocks").join(texts.hint("merge"), "id")  # by shuffling at every size
     with_sets = chosen.mapInArrow(_with_sets(sets), "id long, group long, n_docs long, content long, block int, blocks int, grams binary")
     meetings = with_sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = meetings.select("id", "n_docs", "block", "grams", "group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
