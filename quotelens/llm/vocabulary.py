@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 
 #: Distinct words remembered by a task before it starts afresh; it bounds memory, not the result.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
 PLAIN_MARKS = frozenset(".,;:!?")
 
 
