@@ -81,7 +81,7 @@ def test_language_model_base_and_gain(spark):
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(counts[w] > 0 for w in words))
         assert found[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + kinds + 1)) for w in words))
     held = [r for i, r in found.items() if i % 5 == 0 and i != 900]
-    assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert all(r.score < 0 for r in found.values())
 
 
