@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,4)"
-# A plain decimal literal: optional sign, digits, optional fraction, optional exponent.
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A plain decimal literal: optional sign, digits, optional fraction, optional exponent. A line end after it is not part of one.
+PRICE_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Accepted quote-date layouts and the Spark datetime pattern for each.
 DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
+    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"\A[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z", "yyyy/M/d"),
+    (r"\A[0-9]{8}\z", "yyyyMMdd"),
 )
 
 

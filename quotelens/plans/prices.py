@@ -11,6 +11,8 @@ third of all quotes never lands in a single task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -436,14 +438,15 @@ PRICE_OUTLIERS_MAD_SQL = with_quotes(
 )
 
 
-def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0) -> DataFrame:
     """Per product, the mean after repeatedly removing prices beyond ``c`` standard deviations.
 
     Works on (product, price, copies), so each round touches distinct prices,
     not quotes. A round is one partial aggregate per product (count, sum and
     sum of squares from exact decimals) and a join of the kept prices with
     those per-product statistics, keeping ``|p - mean| <= c * sd``; the kept
-    set is checkpointed. Rounds stop when no price is removed. A product's
+    set is checkpointed. Rounds stop when no price is removed; equal prices all stay, whatever
+    rounding does to their mean. A product's
     ``rounds`` counts the rounds in which its kept count shrank, read from the
     small per-round statistics at the end.
     """
@@ -451,28 +454,27 @@ def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0, max_rounds: int
     kept = cut_lineage(priced.groupBy("product", "price").agg(F.count(F.lit(1)).alias("_w")))
     total = kept.agg(F.sum("_w")).collect()[0][0] or 0
     history = []
-    for step in range(max_rounds):
+    for step in count():
         stats = kept.groupBy("product").agg(
             F.sum("_w").alias("_n"),
             F.sum(F.col("price") * F.col("_w")).alias("_s1"),
             F.sum(F.col("price") * F.col("price") * F.col("_w")).alias("_s2"),
+            (F.min("price") == F.max("price")).alias("_equal"),
         )
         mean = F.col("_s1").cast("double") / F.col("_n")
         var = F.greatest(F.col("_s2").cast("double") / F.col("_n") - mean * mean, F.lit(0.0))
-        stats = stats.select("product", "_n", "_s1", mean.alias("_mean"), F.sqrt(var).alias("_sd"))
+        stats = stats.select("product", "_n", "_s1", mean.alias("_mean"), F.sqrt(var).alias("_sd"), "_equal")
         history.append(stats.select("product", "_n", F.lit(step).alias("_step")))
         deviation = F.abs(F.col("price").cast("double") - F.col("_mean"))
         nxt = cut_lineage(
-            kept.join(stats.select("product", "_mean", "_sd"), "product")
-            .where(deviation <= F.col("_sd") * F.lit(c))
+            kept.join(stats.select("product", "_mean", "_sd", "_equal"), "product")
+            .where(F.col("_equal") | (deviation <= F.col("_sd") * F.lit(c)))
             .select("product", "price", "_w")
         )
         remaining = nxt.agg(F.sum("_w")).collect()[0][0] or 0
         if remaining == total:
             break
         kept, total = nxt, remaining
-    else:
-        raise RuntimeError(f"clipping did not settle within {max_rounds} rounds")
     counts = history[0]
     for part in history[1:]:
         counts = counts.unionByName(part)

@@ -236,8 +236,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a cleaned quotes table written by :func:`write_cleaned`."""
-    return spark.read.schema(QUOTE_SCHEMA).parquet(path)
+    """The newest snapshot of a cleaned quotes table written by :func:`write_cleaned`, or a plain Parquet folder."""
+    from quotelens.sinks.tables import read_latest
+
+    newest = read_latest(spark, path, QUOTE_SCHEMA)
+    return spark.read.schema(QUOTE_SCHEMA).parquet(path) if newest is None else newest
 
 
 __all__ = [

@@ -130,3 +130,10 @@ def test_anomaly_model_catches_unit_errors_on_tables(spark, tables):
     far_total, far_flagged = far.count(), far.where("is_anomaly").count()
     assert far_total > 0 and far_flagged >= 0.95 * far_total
     assert flagged <= 0.03 * total
+
+
+def test_sigma_clipping_keeps_equal_prices(spark):
+    rows = [("p", Decimal(price)) for price in ("0.09", "0.83") for _ in range(3)]
+    quotes = spark.createDataFrame([(f"{p}{price}", price) for p, price in rows], "product string, price decimal(18,4)")
+    found = {r.product: r.kept_count for r in prices.sigma_clipped_mean_price(quotes).collect()}
+    assert found == {"p0.09": 3, "p0.83": 3}

@@ -115,3 +115,10 @@ def test_distinct_lines_keep_the_first_copy(spark):
     lines = lines_df(spark, ["a 1 d m p c", "b 2 d m p c", "a 1 d m p c", "a 1 d m p c "])
     got = sorted((r.line_id, r.value) for r in distinct_lines(lines).collect())
     assert got == [(1, "a 1 d m p c"), (2, "b 2 d m p c"), (4, "a 1 d m p c ")]
+
+
+def test_a_price_followed_by_a_line_end_is_no_price(spark):
+    from quotelens.functions.values import parse_price
+
+    rows = spark.createDataFrame([("3.4",), ("3.4\n",), ("3.4\r",)], "token string").select(parse_price("token").alias("p")).collect()
+    assert [r.p for r in rows] == [Decimal("3.4000"), None, None]
