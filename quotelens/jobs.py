@@ -30,31 +30,14 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a feed read in fewer splits than the session has cores.
-
-    Parquet splits at row-group boundaries, so a small feed written as one
-    row group is read by one task and parsed on one core. Such a feed is
-    redistributed round-robin before parsing; a large feed already has
-    more splits than cores and is left alone, so it never pays a shuffle.
-    """
-    spark = lines.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: leave the plan as it is
-        return lines
-    return lines.repartition(cores) if splits < cores else lines
-
-
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the white-space feed."""
-    return spread(spark.read.parquet(table_path(tables, "quote_lines")))
+    return spark.read.parquet(table_path(tables, "quote_lines"))
 
 
 def tab_quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the tab feed."""
-    return spread(spark.read.parquet(table_path(tables, "tab_quote_lines")))
+    return spark.read.parquet(table_path(tables, "tab_quote_lines"))
 
 
 def province_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,6 +76,15 @@ def clean_feed(spark: SparkSession, tables: str, quotes_table: str | None = None
     return table_sink.read_latest(spark, quotes_out, quote_source.QUOTE_SCHEMA)
 
 
+def clean_tab_feed(spark: SparkSession, tables: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Drop re-sent lines of the tab feed, write typed quotes and the quarantine; return the quotes written."""
+    quotes_out = quotes_table or table_sink.fresh_table_path(spark, "tab_quotes")
+    quarantine_out = quarantine_table or table_sink.fresh_table_path(spark, "tab_quarantine")
+    lines = quote_source.distinct_lines(tab_quote_lines(spark, tables))
+    quote_source.write_cleaned(lines, quotes_out, quarantine_out, tab=True)
+    return table_sink.read_latest(spark, quotes_out, quote_source.QUOTE_SCHEMA)
+
+
 def parse_quotes_tab(spark: SparkSession, tables: str) -> DataFrame:
     """Valid quotes of the tab feed."""
     return quote_source.parse_quotes_tab(tab_quote_lines(spark, tables))
@@ -558,3 +550,74 @@ def market_count_report_lines(spark: SparkSession, tables: str, out: str | None
     path = f"{target.rstrip('/')}/{table_sink.SNAPSHOT_COLUMN}={table_sink.new_snapshot_id()}"
     lines.write.mode("errorifexists").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def price_runs_per_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct prices per province and product, with how often each was quoted."""
+    return prices.price_runs_per_product(valid_quotes(spark, tables))
+
+
+def product_price_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each product's price rises or falls in each province, in yuan per day."""
+    return series.product_price_trend(valid_quotes(spark, tables))
+
+
+def weekly_price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """General price level per week over matched series."""
+    return series.weekly_price_index(valid_quotes(spark, tables))
+
+
+def feed_arrival_lag_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Spread between quote dates and arrival times of each feed file."""
+    return feed.feed_arrival_lag_by_file(quote_lines(spark, tables))
+
+
+def province_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Quoted provinces that differ from a listed one by an administrative suffix."""
+    return feed.province_name_variants(valid_quotes(spark, tables), province_entries(spark, tables))
+
+
+def quotes_with_register_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid quotes with the market register entry in force when they landed."""
+    return register.quotes_with_register_state(valid_quotes(spark, tables), market_directory(spark, tables))
+
+
+def publish_result_tables(
+    spark: SparkSession,
+    tables: str,
+    quotes_table: str | None = None,
+    results: str | None = None,
+    parameters: dict[str, dict[str, object]] | None = None,
+) -> DataFrame:
+    """Append the answers of eleven standard analyses to their result tables; return each table's row count.
+
+    The analyses read the cleaned quotes table ``quotes_table``, which is written first when none is given. Result
+    tables are Parquet folders below ``results``. ``parameters`` maps an analysis to its keyword arguments
+    (provinces, product, k). A second run into the same folder appends its rows again.
+    """
+    cleaned = quote_source.read_quotes(spark, quotes_table) if quotes_table else clean_feed(spark, tables)
+    target = results or table_sink.fresh_table_path(spark, "results")
+    chosen = parameters or {}
+
+    def answer(analysis, *columns: str) -> DataFrame:
+        return analysis(cleaned, **chosen.get(analysis.__name__, {})).select(*columns)
+
+    answers = {
+        "markets_per_province": answer(markets.markets_per_province, "*"),
+        "provinces_without_markets": feed.provinces_without_markets(cleaned, province_entries(spark, tables)),
+        "top_markets_per_province": answer(markets.top_markets_per_province, "province", "market", "product_count"),
+        "markets_selling_product_by_province": answer(markets.markets_selling_product_by_province, "province", "market_count"),
+        "products_per_province": answer(products.products_per_province, "province", "product_count"),
+        "markets_selling_product": answer(markets.markets_selling_product, "province", "city", "market", "product"),
+        "product_listing_share": answer(markets.product_listing_share, "listing_count", "market_count", "proportion"),
+        "trimmed_price_over_n": answer(prices.trimmed_price_over_n, "product", "avg_price"),
+        "common_products_of_top_provinces": answer(products.common_products_of_top_provinces, "product"),
+        "top_provinces_by_variety": answer(products.top_provinces_by_variety, "province"),
+        "top_price_quotes": answer(prices.top_price_quotes, "province", "product", "price"),
+    }
+    counts = None
+    for name, rows in answers.items():
+        stored = table_sink.append(rows, f"{target.rstrip('/')}/{name}")
+        count = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_table"), "row_count")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts

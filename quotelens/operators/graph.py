@@ -25,7 +25,6 @@ def bipartite_components(
     left: Sequence[str],
     right: str,
     label_col: str = "component",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Label every left node with the least ``right`` key of its connected component.
 
@@ -35,7 +34,7 @@ def bipartite_components(
     left = list(left)
     edges = cut_lineage(edges.select(*left, right).distinct())
     labels = cut_lineage(edges.groupBy(*left).agg(F.min(right).alias("_label")))
-    for _ in range(max_rounds):
+    while True:
         right_labels = (
             edges.join(labels, on=left).groupBy(right).agg(F.min("_label").alias("_rlabel"))
         )
@@ -52,7 +51,4 @@ def bipartite_components(
         )
         labels = updated
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("_label", label_col)
+            return labels.withColumnRenamed("_label", label_col)

@@ -178,17 +178,18 @@ def market_clusters_by_assortment(
 ) -> DataFrame:
     """Cluster markets by the mix of products they quote, with k-means on assortment vectors.
 
-    Each market becomes a binary vector over the products, scaled to unit
+    Each market becomes a binary vector over hashed products, scaled to unit
     length, and k-means with cosine
     distance (distributed k-means||) groups them. Returns the cluster of
     each market, the number of markets in that cluster and the cluster's
     profile: its ``profile_size`` products quoted by the most of its markets.
     """
-    from pyspark.ml.feature import CountVectorizer, Normalizer
+    from pyspark.ml.feature import HashingTF, Normalizer
     from pyspark.ml.clustering import KMeans
 
-    baskets = market_assortments(quotes).groupBy(*MARKET).agg(F.collect_list("product").alias("_products"))
-    counts = CountVectorizer(inputCol="_products", outputCol="_counts", binary=True, minDF=1.0).fit(baskets)
+    listings = cut_lineage(market_assortments(quotes))
+    baskets = listings.groupBy(*MARKET).agg(F.collect_list("product").alias("_products"))
+    counts = HashingTF(inputCol="_products", outputCol="_counts", binary=True)
     vectors = Normalizer(inputCol="_counts", outputCol="features", p=2.0).transform(counts.transform(baskets))
     model = KMeans(k=k, seed=seed, distanceMeasure="cosine", featuresCol="features").fit(vectors)
     assigned = model.transform(vectors).select(
@@ -197,7 +198,7 @@ def market_clusters_by_assortment(
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_markets"))
     # A cluster's profile: the products quoted by the most of its markets.
     reach = (
-        market_assortments(quotes)
+        listings
         .join(assigned.select(*MARKET, "cluster"), MARKET)
         .groupBy("cluster", "product")
         .agg(F.count(F.lit(1)).alias("_markets"))

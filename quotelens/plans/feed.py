@@ -6,11 +6,13 @@ cleaning job, so their counts agree with the cleaned table by construction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.sources.provinces import province_tokens, read_province_list
-from quotelens.sources.quotes import CLASSIFIED_LINES_SQL, classify_lines, validation_reason, with_quotes
+from quotelens.sources.quotes import CLASSIFIED_LINES_SQL, VALID_QUOTES_SQL, classify_lines, validation_reason, with_quotes
 
 # DuckDB SQL for tests: province list entries (first token of each non-empty line).
 PROVINCE_ENTRIES_SQL = r"""
@@ -195,3 +197,56 @@ __all__ = [
     "read_province_list",
     "resent_line_report",
 ]
+
+
+def feed_arrival_lag_by_file(lines: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Per feed file, how many days its quotes arrived after their quote date: least, median, greatest, and late share."""
+    days_late = F.datediff(F.to_date("landed_at"), F.col("quote_date"))
+    dated = classify_lines(lines).where("is_valid AND quote_date IS NOT NULL").withColumn("_late", days_late)
+    return dated.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("quote_count"),
+        F.min("_late").alias("min_days_late"),
+        F.percentile("_late", 0.5).alias("median_days_late"),
+        F.max("_late").alias("max_days_late"),
+        F.count_if(F.col("_late") >= lateness_days).alias("late_count"),
+        F.avg((F.col("_late") >= lateness_days).cast("int")).alias("late_share"),
+    )
+
+
+FEED_ARRIVAL_LAG_BY_FILE_SQL = (
+    "SELECT feed_file, count(*) AS quote_count, CAST(min(d) AS INTEGER) AS min_days_late, "
+    "CAST(median(d) AS DOUBLE) AS median_days_late, CAST(max(d) AS INTEGER) AS max_days_late, "
+    "count(*) FILTER (WHERE d >= 2) AS late_count, CAST(count(*) FILTER (WHERE d >= 2) AS DOUBLE) / count(*) AS late_share "
+    "FROM (SELECT l.feed_file, CAST(q.landed_at AS DATE) - q.quote_date AS d FROM (" + VALID_QUOTES_SQL + ") q "
+    "JOIN quote_lines l USING (line_id) WHERE q.quote_date IS NOT NULL) GROUP BY feed_file"
+)
+
+# Administrative suffixes that one source writes after a province's name and another leaves out.
+PROVINCE_SUFFIXES = ("省", "市", "自治区", "壮族自治区", "回族自治区", "维吾尔自治区", "特别行政区")
+
+
+def province_name_variants(quotes: DataFrame, entries: DataFrame, suffixes: Sequence[str] = PROVINCE_SUFFIXES) -> DataFrame:
+    """Quoted province values that are not listed but equal a listed province once a suffix is added to either.
+
+    Returns one row per pair of quoted value and listed province, as candidates for merging.
+    """
+    listed = entries.select("province").distinct()
+    unlisted = quotes.groupBy("province").agg(F.count(F.lit(1)).alias("quote_count")).join(listed, "province", "left_anti")
+    tried = unlisted.withColumn("suffix", F.explode(F.array(*[F.lit(s) for s in suffixes])))
+    shorter = F.when(
+        F.endswith("province", "suffix"),
+        F.substring("province", F.lit(1), F.length("province") - F.length("suffix")),
+    )
+    names = tried.withColumn("listed_province", F.explode(F.array(F.concat("province", "suffix"), shorter)))
+    return names.join(listed.withColumnRenamed("province", "listed_province"), "listed_province").select(
+        "province", "listed_province", "suffix", "quote_count"
+    )
+
+
+PROVINCE_NAME_VARIANTS_SQL = with_quotes(
+    ", e AS (SELECT DISTINCT province FROM (" + PROVINCE_ENTRIES_SQL + ")) "
+    "SELECT q.province, e.province AS listed_province, suffix, count(*) AS quote_count FROM quotes q, e, "
+    "(SELECT unnest(['省', '市', '自治区', '壮族自治区', '回族自治区', '维吾尔自治区', '特别行政区']) AS suffix) "
+    "WHERE (q.province = e.province || suffix OR e.province = q.province || suffix) "
+    "AND q.province NOT IN (SELECT province FROM e) GROUP BY ALL"
+)

@@ -328,6 +328,16 @@ PRICE_LISTS_SQL = with_quotes(
 )
 
 
+def price_runs_per_product(quotes: DataFrame) -> DataFrame:
+    """Each distinct price of a product in a province, with the number of quotes at that price."""
+    return _priced(quotes).groupBy("province", "product", "price").agg(F.count(F.lit(1)).alias("copies"))
+
+
+PRICE_RUNS_PER_PRODUCT_SQL = with_quotes(
+    "SELECT province, product, price, count(*) AS copies FROM quotes WHERE price IS NOT NULL GROUP BY ALL"
+)
+
+
 def product_price_rank_in_province(quotes: DataFrame) -> DataFrame:
     """Dense rank of each product's mean price within its province, 1 for the dearest.
 

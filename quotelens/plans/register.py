@@ -143,3 +143,41 @@ REGISTERED_VS_QUOTED_MARKETS_SQL = with_quotes(
     "status <> 'closed') AS n FROM (" + MARKET_DIRECTORY_CURRENT_SQL + ") GROUP BY province) r FULL OUTER JOIN "
     "(SELECT province, count(DISTINCT market) AS n FROM quotes GROUP BY province) q ON r.province = q.province"
 )
+
+
+def quotes_with_register_state(quotes: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every valid quote with the register entry of its market that was in force when it landed.
+
+    A market code answers to each name it has borne, from the revision that first gave it, even after a rename.
+    For each name the revisions form one timeline of disjoint intervals, so a quote meets at most one of them.
+    When several codes answer to a name, the latest revision counts. Quotes without an entry keep nulls.
+    """
+    names = directory.groupBy("market_code", "province", strip_whitespace("market").alias("market")).agg(
+        F.min(F.struct("revised_at", "revision_id")).alias("_named")
+    )
+    states = directory.select("market_code", "revision_id", "revised_at", "category", "status")
+    timeline = Window.partitionBy("province", "market").orderBy("revised_at", "revision_id")
+    in_force = (
+        names.join(states, "market_code")
+        .where(F.struct("revised_at", "revision_id") >= F.col("_named"))
+        .withColumn("_until", F.lead("revised_at").over(timeline))
+        .drop("_named")
+    )
+    q, r = quotes.alias("q"), in_force.alias("r")
+    same_market = (F.col("q.province") == F.col("r.province")) & (F.col("q.market") == F.col("r.market"))
+    landed = F.col("q.landed_at")
+    then = (F.col("r.revised_at") <= landed) & (F.col("r._until").isNull() | (landed < F.col("r._until")))
+    return q.join(r, same_market & then, "left").select(
+        "q.line_id", "q.province", "q.market", "q.product", "q.price",
+        "r.market_code", "r.revision_id", "r.category", "r.status",
+    )
+
+
+QUOTES_WITH_REGISTER_STATE_SQL = with_quotes(
+    "SELECT line_id, province, market, product, price, market_code, revision_id, category, status FROM ("
+    "SELECT q.*, d.market_code, d.revision_id, d.category, d.status, row_number() OVER (PARTITION BY q.line_id "
+    "ORDER BY d.revised_at DESC NULLS LAST, d.revision_id DESC) AS rn FROM quotes q LEFT JOIN (market_directory n "
+    "JOIN market_directory d ON d.market_code = n.market_code) ON n.province = q.province "
+    "AND regexp_replace(n.market, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g') = q.market "
+    "AND n.revised_at <= q.landed_at AND d.revised_at <= q.landed_at) WHERE rn = 1"
+)

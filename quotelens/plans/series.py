@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.values import exact_mean
+from quotelens.session import cut_lineage
 from quotelens.sources.quotes import with_quotes
 
 
@@ -136,43 +137,139 @@ LATE_QUOTE_REPORT_SQL = with_quotes(
 )
 
 
-def next_week_price_forecast(quotes: DataFrame, history_days: int = 28, horizon_days: int = 7) -> DataFrame:
-    """Forecast the mean price of the next ``horizon_days`` per (province, product).
+def next_week_price_forecast(quotes: DataFrame, half_life_days: int = 14, horizon_days: int = 7) -> DataFrame:
+    """Forecast the mean price per (province, product) for the ``horizon_days`` days after the feed's last day.
 
-    Fits a least-squares line to the daily means of the last
-    ``history_days`` days before each series' last quoted day and averages
-    the line over the following ``horizon_days`` days. The fit is pure
-    aggregation (sums of x, y, xy, x^2 per series), so it needs no per-series
-    task and no Python. A series with one quoted day forecasts its last mean.
+    A least-squares line through all daily means of a series, whose weights halve every ``half_life_days`` days,
+    is read at the middle of the forecast days. All series share those days, however old their last quote is. The
+    forecast stays between half the lowest and twice the highest daily mean and is never negative. A series with
+    one quoted day keeps its mean. Quotes dated after they landed are typing errors and take no part.
     """
-    daily = daily_means(quotes).withColumn("_day", F.unix_date("quote_date")).withColumn(
-        "_y", F.col("_sum").cast("double") / F.col("_count")
-    )
-    last = daily.groupBy("province", "product").agg(F.max("_day").alias("_last"))
-    recent = daily.join(last, ["province", "product"]).where(F.col("_day") > F.col("_last") - history_days)
-    x = (F.col("_day") - F.col("_last")).cast("double")
-    fit = recent.groupBy("province", "product").agg(
-        F.max("_last").alias("_last"),
+    possible = quotes.where(F.col("landed_at").isNull() | (F.col("quote_date") <= F.to_date("landed_at")))
+    daily = cut_lineage(daily_means(possible)).select(
+        "province",
+        "product",
+        F.unix_date("quote_date").alias("_day"),
+        (F.col("_sum").cast("double") / F.col("_count")).alias("_y"),
+    )
+    feed_end = daily.select(F.max("_day")).scalar()
+    x = (F.col("_day") - F.col("_end")).cast("double")
+    w = F.pow(F.lit(0.5), -x / half_life_days)
+    fit = daily.withColumn("_end", feed_end).groupBy("province", "product", "_end").agg(
+        F.max("_day").alias("_last"),
         F.count(F.lit(1)).alias("history_days_used"),
-        F.sum(x).alias("_sx"),
-        F.sum("_y").alias("_sy"),
-        F.sum(x * F.col("_y")).alias("_sxy"),
-        F.sum(x * x).alias("_sxx"),
+        F.sum(w).alias("_sw"),
+        F.sum(w * x).alias("_sx"),
+        F.sum(w * F.col("_y")).alias("_sy"),
+        F.sum(w * x * F.col("_y")).alias("_sxy"),
+        F.sum(w * x * x).alias("_sxx"),
+        F.min("_y").alias("_lowest"),
+        F.max("_y").alias("_highest"),
         F.max_by("_y", "_day").alias("last_mean"),
     )
-    n = F.col("history_days_used")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom != 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("_sy") - slope * F.col("_sx")) / n
-    mid_horizon = (horizon_days + 1) / 2.0
+    slope = F.when(
+        F.col("history_days_used") > 1,
+        (F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy"))
+        / (F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")),
+    ).otherwise(F.lit(0.0))
+    line = (F.col("_sy") - slope * F.col("_sx")) / F.col("_sw") + slope * F.lit((horizon_days + 1) / 2.0)
+    bounded = F.greatest(F.least(line, 2 * F.col("_highest")), F.col("_lowest") / 2, F.lit(0.0))
     return fit.select(
         "province",
         "product",
         F.date_from_unix_date("_last").alias("last_quote_date"),
-        F.date_from_unix_date(F.col("_last") + 1).alias("forecast_start"),
-        F.date_from_unix_date(F.col("_last") + horizon_days).alias("forecast_end"),
+        F.date_from_unix_date(F.col("_end") + 1).alias("forecast_start"),
+        F.date_from_unix_date(F.col("_end") + horizon_days).alias("forecast_end"),
         "history_days_used",
         "last_mean",
         slope.alias("daily_trend"),
-        (intercept + slope * F.lit(mid_horizon)).alias("forecast_mean_price"),
+        bounded.alias("forecast_mean_price"),
     )
+
+
+def product_price_trend(quotes: DataFrame) -> DataFrame:
+    """Slope of the least-squares line of price against quote date, in yuan per day, per (province, product).
+
+    Every quote weighs the same. The sums are exact integers, so equal prices give exactly 0. Series quoted on a
+    single date have no trend and are left out.
+    """
+    x = F.unix_date("quote_date")
+    y = (F.col("price") * 10000).cast("decimal(22,0)")
+    sums = (
+        _dated_prices(quotes)
+        .groupBy("province", "product", "quote_date")
+        .agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"), F.sum(y).alias("_y"))
+        .groupBy("province", "product")
+        .agg(
+            F.sum("_n").cast("decimal(20,0)").alias("_n"),
+            F.count(F.lit(1)).alias("day_count"),
+            F.sum(F.col("_n") * x).alias("_sx"),
+            F.sum("_y").alias("_sy"),
+            F.sum(F.col("_y") * x).alias("_sxy"),
+            F.sum(F.col("_n") * x * x).alias("_sxx"),
+        )
+    )
+    rise = (F.col("_n") * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast("double")
+    run = (F.col("_n") * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double")
+    return sums.where("day_count > 1").select(
+        "province",
+        "product",
+        F.col("_n").cast("long").alias("quote_count"),
+        "day_count",
+        F.round(rise / run / 10000, 6).alias("slope_per_day"),
+    )
+
+
+PRODUCT_PRICE_TREND_SQL = with_quotes(
+    "SELECT province, product, count(*) AS quote_count, count(DISTINCT quote_date) AS day_count, "
+    "round(CAST(count(*) * sum(x * y) - sum(x) * sum(y) AS DOUBLE) / CAST(count(*) * sum(x * x) - sum(x) * sum(x) AS DOUBLE) "
+    "/ 10000, 6) AS slope_per_day FROM (SELECT province, product, quote_date, "
+    "CAST(quote_date - DATE '1970-01-01' AS HUGEINT) AS x, CAST(price * 10000 AS HUGEINT) AS y FROM quotes "
+    "WHERE price IS NOT NULL AND quote_date IS NOT NULL) GROUP BY province, product HAVING count(DISTINCT quote_date) > 1"
+)
+
+
+def weekly_price_index(quotes: DataFrame) -> DataFrame:
+    """A chained index of prices per week (Monday to Sunday), 100 in the first week.
+
+    A week is compared with the quoted week before it by the geometric mean of the price ratios of those
+    (province, market, product) series that have quotes in both, so a changing mix of products cannot move it.
+    """
+    series = ["province", "market", "product"]
+    weekly = cut_lineage(
+        _dated_prices(quotes)
+        .where("price > 0")
+        .groupBy(*series, F.trunc("quote_date", "week").alias("week_start"))
+        .agg(exact_mean("price").alias("_mean"))
+    )
+    # One row per calendar week, so these two windows stay small however large the feed is.
+    by_week = Window.orderBy("week_start")
+    weeks = weekly.select("week_start").distinct().withColumn("_before", F.lag("week_start").over(by_week))
+    by_series = Window.partitionBy(*series).orderBy("week_start")
+    steps = weekly.select(
+        "week_start",
+        F.lag("week_start").over(by_series).alias("_before"),
+        F.ln(F.col("_mean") / F.lag("_mean").over(by_series)).alias("_step"),
+    )
+    matched = steps.groupBy("week_start", "_before").agg(
+        F.count("_step").alias("matched_series"), F.avg("_step").alias("_step")
+    )
+    change = F.sum(F.coalesce("_step", F.lit(0.0))).over(by_week)
+    return weeks.join(matched, ["week_start", "_before"], "left").select(
+        "week_start",
+        F.coalesce("matched_series", F.lit(0)).cast("long").alias("matched_series"),
+        F.exp("_step").alias("week_ratio"),
+        (100 * F.exp(change)).alias("price_index"),
+    )
+
+
+WEEKLY_PRICE_INDEX_SQL = with_quotes(
+    ", w AS (SELECT province, market, product, CAST(date_trunc('week', quote_date) AS DATE) AS week_start, "
+    "CAST(sum(price) AS DOUBLE) / count(*) AS mean FROM quotes WHERE price > 0 AND quote_date IS NOT NULL GROUP BY ALL), "
+    "b AS (SELECT week_start, lag(week_start) OVER (ORDER BY week_start) AS before FROM (SELECT DISTINCT week_start FROM w)), "
+    "m AS (SELECT b.week_start, count(*) AS n, avg(ln(s.mean / p.mean)) AS step FROM b "
+    "JOIN w s ON s.week_start = b.week_start JOIN w p ON p.week_start = b.before AND p.province = s.province "
+    "AND p.market = s.market AND p.product = s.product GROUP BY b.week_start) "
+    "SELECT week_start, coalesce(n, 0) AS matched_series, exp(step) AS week_ratio, "
+    "100 * exp(sum(coalesce(step, 0)) OVER (ORDER BY week_start)) AS price_index FROM b LEFT JOIN m USING (week_start)"
+)

@@ -37,8 +37,9 @@ def fresh_table_path(spark: SparkSession, name: str) -> str:
 
 def new_snapshot_id() -> str:
     """A snapshot id that sorts after every earlier one (UTC time, then a random suffix)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{stamp}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, nanoseconds = divmod(time.time_ns(), 1_000_000_000)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds))
+    return f"{stamp}{nanoseconds:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_snapshot(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
@@ -55,6 +56,12 @@ def write_snapshot(df: DataFrame, table: str, partition_by: Sequence[str] = ())
     return snapshot
 
 
+def append(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to the plain Parquet table ``table`` and return the whole table read back."""
+    df.write.mode("append").parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Id of the newest complete snapshot of ``table``, or None when it has none yet.
 

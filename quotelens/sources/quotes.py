@@ -328,6 +328,12 @@ SELECT value, count(*) AS copies, min(line_id) AS first_line_id FROM quote_lines
 """
 
 
+# The same for the tab feed after repeated texts were reduced to their first line.
+CLEAN_TAB_FEED_SQL = (
+    "SELECT * FROM (" + VALID_TAB_QUOTES_SQL + ") WHERE line_id IN (SELECT min(line_id) FROM tab_quote_lines GROUP BY value)"
+)
+
+
 def with_quotes(select_sql: str) -> str:
     """Prefix DuckDB SQL with a ``quotes`` CTE holding the valid quotes."""
     return "WITH quotes AS (" + VALID_QUOTES_SQL + ")\n" + select_sql

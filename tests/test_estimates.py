@@ -105,18 +105,29 @@ def test_forecast_matches_numpy_least_squares(spark, data_dir):
 
     tables = os.path.join(data_dir, "sf0.01")
     quotes = jobs.valid_quotes(spark, tables).where("price IS NOT NULL AND quote_date IS NOT NULL")
+    quotes = quotes.where("quote_date <= to_date(landed_at)")
     daily = {}
     for r in quotes.groupBy("province", "product", "quote_date").agg({"price": "avg"}).collect():
         daily.setdefault((r.province, r.product), []).append((r.quote_date.toordinal(), float(r[3])))
-    got = {(r.province, r.product): r for r in jobs.next_week_price_forecast(spark, tables).collect()}
+    feed_end = max(d for points in daily.values() for d, _ in points)
+    rows = jobs.next_week_price_forecast(spark, tables).collect()
+    assert {r.forecast_start.toordinal() for r in rows} == {feed_end + 1}
+    got = {(r.province, r.product): r for r in rows}
     assert set(got) == set(daily)
     for key, points in daily.items():
-        last = max(d for d, _ in points)
-        recent = [(d - last, y) for d, y in points if d > last - 28]
-        x = np.array([p[0] for p in recent], dtype=float)
-        y = np.array([p[1] for p in recent])
-        slope, intercept = (np.polyfit(x, y, 1) if len(set(x)) > 1 else (0.0, y.mean()))
-        assert got[key].forecast_mean_price == pytest.approx(intercept + slope * 4.0, rel=1e-6, abs=1e-6), key
+        x = np.array([d - feed_end for d, _ in points], dtype=float)
+        y = np.array([price for _, price in points])
+        # polyfit squares its weights.
+        slope, intercept = np.polyfit(x, y, 1, w=0.5 ** (-x / 28)) if len(x) > 1 else (0.0, y[0])
+        expected = max(min(intercept + slope * 4.0, 2 * y.max()), y.min() / 2, 0.0)
+        assert got[key].forecast_mean_price == pytest.approx(expected, rel=1e-6, abs=1e-6), key
+
+
+def test_anomaly_model_scores_every_priced_quote(spark, tables):
+    scored = jobs.price_anomaly_model(spark, tables)
+    priced = jobs.valid_quotes(spark, tables).where("price IS NOT NULL")
+    assert scored.count() == priced.count()
+    assert scored.where("price <= 0 AND NOT is_anomaly OR price > 0 AND score IS NULL AND expected_price IS NOT NULL").count() == 0
 
 
 def test_anomaly_model_catches_unit_errors_on_tables(spark, tables):

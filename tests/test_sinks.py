@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from quotelens import jobs
 from quotelens.sinks import jdbc, tables
 from quotelens.sources.quotes import QUOTE_SCHEMA
 
@@ -107,3 +108,19 @@ def test_partitioned_export_survives_values_too_long_for_a_directory(spark, scra
     back = tables.read_partitioned_latest(spark, path, QUOTE_SCHEMA, "province")
     assert sorted(back.collect()) == sorted(quotes.collect())
     assert back.where(F.col("province") == "山东").count() == 1
+
+
+def test_result_tables_are_appended(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    cleaned = os.path.join(scratch, "quotes")
+    jobs.clean_feed(spark, folder, cleaned, os.path.join(scratch, "quarantine"))
+    results = os.path.join(scratch, "results")
+    options = {"top_markets_per_province": {"k": 1}}
+    first, second = (
+        {r.result_table: r.row_count for r in jobs.publish_result_tables(spark, folder, cleaned, results, options).collect()}
+        for _ in range(2)
+    )
+    assert len(first) == 11
+    assert second == {name: 2 * count for name, count in first.items()}
+    assert first["top_markets_per_province"] == first["products_per_province"] == jobs.markets_per_province(spark, folder).count()
+    assert first["product_listing_share"] == 1
