@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.session import cut_lineage
+
 
 def value_weights(df: DataFrame, group: Sequence[str], value: str, weight: str = "_w") -> DataFrame:
     """``(group, value, weight)``: how many non-null rows carry each value in each group."""
@@ -46,8 +48,9 @@ def cumulative_weights(
     """
     spark = weights.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = weights.repartitionByRange(n_parts, *group, value).withColumn(
-        "_part", F.spark_partition_id()
+    # Written once: sampling the range bounds again could give the two branches below different partitions.
+    ranged = cut_lineage(
+        weights.repartitionByRange(n_parts, *group, value).withColumn("_part", F.spark_partition_id())
     )
     segment = Window.partitionBy("_part", *group)
     running = segment.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 SNAPSHOT_COLUMN = "snapshot"
 
@@ -65,19 +64,13 @@ def append(df: DataFrame, table: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Id of the newest complete snapshot of ``table``, or None when it has none yet.
 
-    Uses the file listing of the table (no job runs). A write that failed
-    before its commit leaves no data files in its snapshot folder, so it is
-    never picked.
+    Spark puts a ``_SUCCESS`` file into a folder once all of it is written, also when there were no rows. Only
+    these files are listed, so unfinished writes never count and old data files cost nothing.
     """
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    marker = f"/{SNAPSHOT_COLUMN}="
-    ids = {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
-    return max(ids) if ids else None
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    ids = [f.getPath().getParent().getName().split("=", 1)[1] for f in found or []]
+    return max(ids, default=None)
 
 
 def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
@@ -128,36 +121,41 @@ def upsert_latest(
     return write_snapshot(flat.select(*updates.columns), table)
 
 
-# Partition values longer than this (in UTF-8 bytes) do not fit in a directory
-# name once escaped; such rows share one marker partition and keep their value
-# in a data column.
+# Most file systems allow 255 bytes in a folder name, which also holds the column's name. Values that do not fit, or
+# that a folder name cannot tell from a missing value, share one marker partition and stay in a data column.
 MAX_PARTITION_VALUE_BYTES = 200
 LONG_VALUE_PARTITION = "__long_value__"
+# Characters that take three bytes in a folder name.
+ESCAPED_IN_FOLDER_NAMES = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def write_partitioned_snapshot(df: DataFrame, table: str, column: str) -> str:
-    """Write ``df`` as a new snapshot partitioned by ``column``, safe for any value length.
+    """Write ``df`` as a new snapshot partitioned by ``column``, safe for any value.
 
-    Rows whose value is too long for a directory name go to the partition
-    :data:`LONG_VALUE_PARTITION` with the value kept in ``_<column>_value``;
-    :func:`read_partitioned_latest` restores it.
+    Rows are first gathered by value, so that each partition has few files; Spark splits large partitions.
+    Values unfit for a folder name go to the partition :data:`LONG_VALUE_PARTITION` and are kept in
+    ``_<column>_value``; :func:`read_partitioned_latest` restores them.
     """
-    too_long = F.octet_length(F.col(column)) > MAX_PARTITION_VALUE_BYTES
-    prepared = df.withColumn(f"_{column}_value", F.when(too_long, F.col(column))).withColumn(
-        column, F.when(too_long, F.lit(LONG_VALUE_PARTITION)).otherwise(F.col(column))
+    value = F.col(column)
+    folder_bytes = F.octet_length(F.regexp_replace(value, ESCAPED_IN_FOLDER_NAMES, "%00"))
+    unfit = (folder_bytes > MAX_PARTITION_VALUE_BYTES) | value.isin("", LONG_VALUE_PARTITION)
+    prepared = df.withColumn(f"_{column}_value", F.when(unfit, value)).withColumn(
+        column, F.when(unfit, F.lit(LONG_VALUE_PARTITION)).otherwise(value)
     )
-    return write_snapshot(prepared, table, partition_by=[column])
+    return write_snapshot(prepared.hint("rebalance", column), table, partition_by=[column])
 
 
 def read_partitioned_latest(spark: SparkSession, table: str, schema: T.StructType, column: str) -> DataFrame | None:
     """The newest snapshot written by :func:`write_partitioned_snapshot`, with ``column`` restored.
 
-    A filter on ``column`` with an ordinary value still prunes partitions,
-    since the stored column equals the value for every row but long ones.
+    Ordinary values come straight from the partition column, so a filter on ``column`` reads only its partition
+    and that of the unfit values.
     """
     stored = T.StructType(schema.fields + [T.StructField(f"_{column}_value", T.StringType())])
     latest = read_latest(spark, table, stored)
     if latest is None:
         return None
-    restored = F.coalesce(F.col(f"_{column}_value"), F.col(column))
-    return latest.select(*[restored.alias(f.name) if f.name == column else F.col(f.name) for f in schema.fields])
+    is_unfit = F.col(column).eqNullSafe(F.lit(LONG_VALUE_PARTITION))
+    ordinary = latest.where(~is_unfit).select(*schema.names)
+    unfit = latest.where(is_unfit).withColumn(column, F.col(f"_{column}_value")).select(*schema.names)
+    return ordinary.unionByName(unfit)

@@ -167,6 +167,16 @@ def test_heavy_hitters_and_distinct_estimates_meet_their_bounds(spark):
         assert abs(exact[prov] - true) <= 0.05 * true
 
 
+def test_exact_median_without_shuffle_reuse(spark):
+    quotes = spark.range(1, 400_001).select(F.lit("菜").alias("product"), (F.col("id") / 100).cast("decimal(18,4)").alias("price"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        row = prices.median_price_per_product(quotes).collect()[0]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert row.median_price == 2000.005
+
+
 def test_anomaly_model_flags_planted_unit_errors(spark):
     rng = random.Random(9)
     rows = [("菜", round(rng.uniform(2.0, 3.0), 2), "山东", f"m{i % 9}") for i in range(400)]

@@ -124,3 +124,28 @@ def test_result_tables_are_appended(spark, data_dir, scratch):
     assert second == {name: 2 * count for name, count in first.items()}
     assert first["top_markets_per_province"] == first["products_per_province"] == jobs.markets_per_province(spark, folder).count()
     assert first["product_listing_share"] == 1
+
+
+def test_partitioned_export_prunes_and_keeps_any_province(spark, scratch):
+    path = os.path.join(scratch, "by_province")
+    schema = "line_id long, province string"
+    rows = [(1, "山东"), (2, ":" * 100), (3, ""), (4, None), (5, tables.LONG_VALUE_PARTITION), (6, "a[b]\\c")]
+    df = spark.createDataFrame(rows, schema)
+    tables.write_partitioned_snapshot(df, path, "province")
+    back = tables.read_partitioned_latest(spark, path, df.schema, "province")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    one = back.where("province = '山东'")
+    assert [r.line_id for r in one.collect()] == [1]
+    assert "(province#" in one._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_newest_snapshot_may_be_empty_but_not_unfinished(spark, scratch):
+    path = os.path.join(scratch, "snapshots")
+    df = spark.createDataFrame([(1, "山东")], "line_id long, province string")
+    tables.write_partitioned_snapshot(df, path, "province")
+    # Made up for the test: a write that stopped before it was complete.
+    df.write.parquet(os.path.join(path, "snapshot=99990101T000000"))
+    os.remove(os.path.join(path, "snapshot=99990101T000000", "_SUCCESS"))
+    assert tables.read_partitioned_latest(spark, path, df.schema, "province").count() == 1
+    tables.write_partitioned_snapshot(df.where("line_id > 1"), path, "province")
+    assert tables.read_partitioned_latest(spark, path, df.schema, "province").count() == 0
