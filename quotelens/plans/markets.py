@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.operators.ranking import top_k_per_group
+from quotelens.session import cut_lineage
 from quotelens.sources.quotes import with_quotes
 
 DEFAULT_REPORT_TEMPLATE = "{province}省市场数量有{market_count}个"
@@ -150,9 +151,9 @@ def product_share_all_provinces(quotes: DataFrame) -> DataFrame:
 
     The province totals are one row per province and join back on province.
     """
-    listings = quotes.select("province", "market", "product").distinct()
+    listings = cut_lineage(quotes.select("province", "market", "product").distinct())
     per_product = listings.groupBy("province", "product").agg(F.count(F.lit(1)).alias("market_count"))
-    totals = quotes.groupBy("province").agg(F.countDistinct("market").alias("total_markets"))
+    totals = listings.groupBy("province").agg(F.countDistinct("market").alias("total_markets"))
     return per_product.join(totals, "province").select(
         "province",
         "product",

@@ -363,11 +363,10 @@ PRODUCT_PRICE_RANK_IN_PROVINCE_SQL = with_quotes(
 
 
 def _relative_level(quotes: DataFrame, keys: Sequence[str], count_col: str, level_col: str) -> DataFrame:
-    priced = _priced(quotes)
-    national = priced.groupBy("product").agg(
-        F.sum("price").alias("_ns"), F.count(F.lit(1)).alias("_nn")
-    ).where(F.col("_ns") != 0)
-    local = priced.groupBy(*keys, "product").agg(F.sum("price").alias("_ls"), F.count(F.lit(1)).alias("_ln"))
+    local = cut_lineage(
+        _priced(quotes).groupBy(*keys, "product").agg(F.sum("price").alias("_ls"), F.count(F.lit(1)).alias("_ln"))
+    )
+    national = local.groupBy("product").agg(F.sum("_ls").alias("_ns"), F.sum("_ln").alias("_nn")).where("_ns != 0")
     ratio = (F.col("_ls").cast("double") / F.col("_ln")) / (F.col("_ns").cast("double") / F.col("_nn"))
     joined = local.join(national, "product").select(*keys, ratio.alias("_ratio"))
     return joined.groupBy(*keys).agg(

@@ -10,11 +10,12 @@ aggregate used as a scalar subquery, never a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.text import remove_all_whitespace
 from quotelens.operators.ranking import ranked_top_k
+from quotelens.session import cut_lineage
 from quotelens.sources.quotes import VALID_TAB_QUOTES_SQL, with_quotes
 
 
@@ -51,7 +52,7 @@ def common_products_of_top_provinces(quotes: DataFrame, k: int = 3) -> DataFrame
     qualifies when it is seen in k provinces, so fewer than k provinces give
     an empty result.
     """
-    pairs = quotes.select("province", "product").distinct()
+    pairs = cut_lineage(quotes.select("province", "product").distinct())
     variety = pairs.groupBy("province").agg(F.count(F.lit(1)).alias("product_count"))
     top = ranked_top_k(variety, [F.desc("product_count"), F.asc("province")], k).select("province")
     return (
@@ -134,7 +135,7 @@ def province_pair_common_products(quotes: DataFrame) -> DataFrame:
     whose size is bounded by provinces x products (both fixed catalogues),
     not by the number of quotes, so the pair count does not grow with the feed.
     """
-    pairs = quotes.select("province", "product").distinct()
+    pairs = cut_lineage(quotes.select("province", "product").distinct())
     sizes = pairs.groupBy("province").agg(F.count(F.lit(1)).alias("_size"))
     a = pairs.alias("a")
     b = pairs.alias("b")
@@ -199,8 +200,8 @@ def heavy_hitter_products(quotes: DataFrame, share: float = 0.01) -> DataFrame:
     is; the counts are therefore exact, which meets any error bound an
     estimate would be held to.
     """
-    counts = quotes.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
-    total = quotes.select(F.count(F.lit(1))).scalar()
+    counts = cut_lineage(quotes.groupBy("product").agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.select(F.sum("_n")).scalar()
     return counts.where(F.col("_n") >= total * F.lit(share)).select(
         "product",
         F.col("_n").cast("double").alias("count_estimate"),
@@ -208,15 +209,15 @@ def heavy_hitter_products(quotes: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_markets_per_province(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct market names per province (relative s.d. ``rsd``)."""
-    return quotes.groupBy("province").agg(
-        F.approx_count_distinct("market", rsd).cast("double").alias("market_count_estimate")
-    )
+def _estimated_distinct(column: str, log2_registers: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(log2_registers))).cast("double")
 
 
-def approx_products_per_province(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct product names per province (relative s.d. ``rsd``)."""
-    return quotes.groupBy("province").agg(
-        F.approx_count_distinct("product", rsd).cast("double").alias("product_count_estimate")
-    )
+def approx_markets_per_province(quotes: DataFrame, log2_registers: int = 16) -> DataFrame:
+    """Estimated distinct market names per province, from HyperLogLog sketches that count small sets exactly."""
+    return quotes.groupBy("province").agg(_estimated_distinct("market", log2_registers).alias("market_count_estimate"))
+
+
+def approx_products_per_province(quotes: DataFrame, log2_registers: int = 16) -> DataFrame:
+    """Estimated distinct product names per province, from HyperLogLog sketches that count small sets exactly."""
+    return quotes.groupBy("province").agg(_estimated_distinct("product", log2_registers).alias("product_count_estimate"))

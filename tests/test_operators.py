@@ -167,6 +167,13 @@ def test_heavy_hitters_and_distinct_estimates_meet_their_bounds(spark):
         assert abs(exact[prov] - true) <= 0.05 * true
 
 
+def test_distinct_estimates_hold_in_small_provinces(spark):
+    ids = spark.range(5000 * 19)
+    quotes = ids.select((F.col("id") % 5000).alias("province"), F.concat(F.lit("m"), "id").alias("market"))
+    estimates = products.approx_markets_per_province(quotes)
+    assert estimates.where("abs(market_count_estimate - 19) > 0.05 * 19").count() == 0
+
+
 def test_exact_median_without_shuffle_reuse(spark):
     quotes = spark.range(1, 400_001).select(F.lit("菜").alias("product"), (F.col("id") / 100).cast("decimal(18,4)").alias("price"))
     spark.conf.set("spark.sql.exchange.reuse", "false")
