@@ -10,22 +10,18 @@ resumes from its last committed micro-batch:
 * :func:`start_markets_per_province` keeps the set of (province, market)
   pairs in the state store and merges updated counts into a result table;
 * :func:`start_daily_product_prices` keeps a running count and sum per
-  (quote date, province, product), held per (quote date, hash bucket), and
-  emits each day's rows once the arrival-time watermark passes the day's
-  lateness limit.
+  (quote date, province, product); readers see a day once its lateness limit
+  has passed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelens.sinks import tables as table_sink
 from quotelens.sources.quotes import (
@@ -141,112 +137,26 @@ def published_market_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest
 
 
-DAILY_STATE_SCHEMA = "provinces array<string>, products array<string>, counts array<long>, units array<long>"
-DAILY_OUTPUT_SCHEMA = "quote_date date, province string, product string, quote_count long, price_units long"
-PRICE_UNITS = 10_000  # prices are kept in ten-thousandths, the scale of DECIMAL(18,4)
-# Each quote date's series are spread over this many state keys, so one busy
-# day is summed by several tasks and no state row holds a whole day.
-DAILY_BUCKETS = 16
+DAILY_TOTALS_SCHEMA = (
+    "quote_date date, province string, product string, quote_count long, price_sum decimal(28,4), "
+    "last_landed timestamp_ntz, batch long"
+)
 
 
-def daily_price_rows(lines: DataFrame, lateness_days: int = 7, watermark_delay: str = "0 seconds") -> DataFrame:
-    """Streaming daily totals per (quote_date, province, product), emitted after the lateness limit.
+def daily_price_totals(lines: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Running count and price sum per (quote_date, province, product) of the lines read so far.
 
-    A valid priced quote counts when it landed before midnight at the start
-    of ``quote_date + lateness_days``; later lines are dropped. The
-    watermark follows arrival time (``landed_at``), so a day is emitted once
-    lines landing after its limit have been seen, whatever order the quote
-    dates arrive in. State is kept per (quote date, hash bucket of the
-    series) and updated with vectorised pandas sums, one call per key and
-    micro-batch.
+    A valid priced quote counts when it landed before midnight at the start of ``quote_date + lateness_days``.
+    All other lines share one group without a quote date, so that ``last_landed`` shows how far the feed has come.
     """
-    def day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Running (count, price units) per series of one (quote date, bucket); emitted when final.
-
-        ``key`` is (quote_date, bucket, deadline in epoch milliseconds). Defined
-        here so that it is shipped to the workers by value.
-        """
-        quote_date, _, deadline_ms = key
-        if state.hasTimedOut:
-            provinces, products, counts, units = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "quote_date": [quote_date] * len(counts),
-                    "province": list(provinces),
-                    "product": list(products),
-                    "quote_count": list(counts),
-                    "price_units": list(units),
-                }
-            )
-            return
-        parts = []
-        if state.exists:
-            provinces, products, counts, units = state.get
-            parts.append(
-                pd.DataFrame({"province": list(provinces), "product": list(products), "n": list(counts), "u": list(units)})
-            )
-        for batch in batches:
-            if len(batch):
-                sums = batch.groupby(["province", "product"], sort=False, dropna=False)["_units"].agg(["size", "sum"])
-                parts.append(sums.reset_index().rename(columns={"size": "n", "sum": "u"}))
-        if not parts:
-            return
-        merged = (
-            pd.concat(parts, ignore_index=True)
-            .groupby(["province", "product"], sort=False, dropna=False)[["n", "u"]]
-            .sum()
-            .reset_index()
-        )
-        state.update(
-            (
-                merged["province"].tolist(),
-                merged["product"].tolist(),
-                [int(x) for x in merged["n"]],
-                [int(x) for x in merged["u"]],
-            )
-        )
-        state.setTimeoutTimestamp(int(deadline_ms))
-
-    deadline = F.date_add("quote_date", lateness_days)
-    counted = (
-        F.col("is_valid")
-        & F.col("price").isNotNull()
-        & F.col("quote_date").isNotNull()
-        & (F.col("landed_at") < deadline.cast("timestamp_ntz"))
-    )
-    # The filter reads the arrival column, so the optimizer keeps it above the
-    # watermark: every landed line advances event time, rejected ones included.
-    on_arrival = F.when(F.col("_arrived").isNotNull(), counted).otherwise(F.lit(False))
-    quotes = (
-        classify_lines(lines.withColumn("_arrived", F.col("landed_at").cast("timestamp")))
-        .withWatermark("_arrived", watermark_delay)
-        .where(on_arrival)
-        .select(
-            "quote_date",
-            "province",
-            "product",
-            "_arrived",
-            (F.col("price") * PRICE_UNITS).cast("long").alias("_units"),
-            F.pmod(F.xxhash64("province", "product"), F.lit(DAILY_BUCKETS)).alias("_bucket"),
-            F.unix_millis(deadline.cast("timestamp")).alias("_deadline_ms"),
-        )
-    )
-    totals = quotes.groupBy("quote_date", "_bucket", "_deadline_ms").applyInPandasWithState(
-        day_totals,
-        DAILY_OUTPUT_SCHEMA,
-        DAILY_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return totals.select(
-        "quote_date",
-        "province",
-        "product",
-        "quote_count",
-        ((F.col("price_units").cast("decimal(38,0)") / PRICE_UNITS).cast("double") / F.col("quote_count")).alias(
-            "mean_price"
-        ),
+    in_time = F.col("landed_at") < F.date_add("quote_date", lateness_days).cast("timestamp_ntz")
+    counted = F.col("is_valid") & F.col("price").isNotNull() & in_time
+    series = [F.when(counted, F.col(c)).alias(c) for c in ("quote_date", "province", "product")]
+    return (
+        classify_lines(lines)
+        .select(*series, F.when(counted, F.col("price")).cast("decimal(18,4)").alias("price"), "landed_at")
+        .groupBy("quote_date", "province", "product")
+        .agg(F.count("price").alias("quote_count"), F.sum("price").alias("price_sum"), F.max("landed_at").alias("last_landed"))
     )
 
 
@@ -259,20 +169,46 @@ def start_daily_product_prices(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each (quote_date, province, product) daily mean to ``sink`` once its day is final."""
-    rows = daily_price_rows(read_line_stream(spark, source, max_files_per_trigger), lateness_days)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", sink)
-    )
+    """Keep the daily totals of every (quote_date, province, product) in ``sink`` as lines land.
+
+    The state store holds one running total per series and day, so files may land in any order. Each
+    micro-batch appends the totals that it changed under its batch number; a batch that runs again after a
+    failure appends the same rows, of which readers use one. A ``sink`` belongs to one ``checkpoint``.
+    """
+    spark.createDataFrame([], DAILY_TOTALS_SCHEMA).write.mode("append").parquet(sink)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+
+    totals = daily_price_totals(read_line_stream(spark, source, max_files_per_trigger), lateness_days)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def published_daily_prices(spark: SparkSession, sink: str) -> DataFrame:
-    """The daily means emitted so far by :func:`start_daily_product_prices`."""
-    return spark.read.parquet(sink)
+def published_daily_prices(
+    spark: SparkSession, sink: str, lateness_days: int = 7, feed_ended: bool = False
+) -> DataFrame:
+    """Daily means per province and product of the days that are final.
+
+    A day is final once a line has landed at or after its lateness limit, or when the feed has ended. A quote
+    that landed in time but was read later corrects its day.
+    """
+    totals = spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(sink)
+    series = (
+        totals.where(F.col("quote_date").isNotNull())
+        .groupBy("quote_date", "province", "product")
+        .agg(F.max_by(F.struct("quote_count", "price_sum"), "batch").alias("newest"))
+    )
+    if not feed_ended:
+        reached = totals.select(F.max("last_landed")).scalar()
+        series = series.where(F.date_add("quote_date", lateness_days).cast("timestamp_ntz") <= reached)
+    return series.select(
+        "quote_date",
+        "province",
+        "product",
+        "newest.quote_count",
+        (F.col("newest.price_sum").cast("double") / F.col("newest.quote_count")).alias("mean_price"),
+    )
 
 
 def lateness_limit(quote_date: dt.date, lateness_days: int = 7) -> dt.datetime:

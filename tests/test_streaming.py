@@ -71,3 +71,23 @@ def test_daily_prices_wait_for_the_lateness_limit_and_drop_late_lines(spark, scr
     feeds.start_daily_product_prices(spark, os.path.join(scratch, "landing"), sink, ck).awaitTermination()
     rows = [tuple(r) for r in feeds.published_daily_prices(spark, sink).collect()]
     assert rows == [(day, "山东", "土豆", 3, 7.0 / 3)]
+
+
+def test_daily_prices_do_not_depend_on_the_order_of_files(spark, scratch):
+    day = dt.date(2026, 3, 1)
+    limit = feeds.lateness_limit(day)
+    files = {
+        "a": [line(1, "土豆 1.00 2026-03-01 M1 山东 c", T0), line(2, "no quote", T0)],
+        "b": [line(3, "土豆 2.00 2026-03-01 M2 山东 c", T0), line(4, "土豆 9.00 2026-03-01 M2 山东 c", limit)],
+        "c": [line(5, "白菜 3.00 2026-04-01 M2 山东 c", limit + dt.timedelta(days=40))],
+    }
+    for order in ("abc", "cba"):
+        folder = os.path.join(scratch, order)
+        landing, sink, ck = (os.path.join(folder, name) for name in ("landing", "daily", "ck"))
+        for at, name in enumerate(order):
+            land(spark, folder, name, files[name], at)
+            if at != 1:  # one restart, then two files in batches of their own
+                feeds.start_daily_product_prices(spark, landing, sink, ck, max_files_per_trigger=1).awaitTermination()
+        rows = sorted(tuple(r) for r in feeds.published_daily_prices(spark, sink).collect())
+        assert rows == [(day, "山东", "土豆", 2, 1.5)]
+        assert feeds.published_daily_prices(spark, sink, feed_ended=True).count() == 1
