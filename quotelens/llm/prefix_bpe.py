@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import read_table
+from .text import byte_slices
 from .vocabulary import CachedWords, WordSplitter, id_lists, read_tokenizer, tokenizer_path
 
 #: One character that stands for the end-of-word mark inside the automaton.
 END = "\0"
-#: Token pairs whose compatibility a task remembers before it starts afresh.
-CACHED_PAIRS = 500_000
+#: Token pairs and words that a task remembers before it starts afresh; they bound memory, not the result.
+CACHED_PAIRS = 200_000
+CACHED_WORDS = 150_000
 
 
 class PrefixEncoder:
@@ -101,9 +103,10 @@ def encode(text: Column | str, tokenizer: str) -> Column:
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = CachedWords(WordSplitter(tokenizer), PrefixEncoder(tokenizer))
+        words = CachedWords(WordSplitter(tokenizer), PrefixEncoder(tokenizer), CACHED_WORDS)
         for texts in batches:
-            yield id_lists([words.encode(x or b"") for x in texts.cast(pa.binary()).to_pylist()])
+            texts = texts.cast(pa.binary())
+            yield id_lists([words.encode(x or b"") for at, n in byte_slices(texts) for x in texts.slice(at, n).to_pylist()])
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "array<int>")(text)

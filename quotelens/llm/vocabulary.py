@@ -81,10 +81,13 @@ class WordSplitter:
 
 
 class CachedWords:
-    """Ids of texts as little-endian 32-bit integers, from an encoder of single parts."""
+    """Ids of texts as little-endian 32-bit integers, from an encoder of single parts.
 
-    def __init__(self, splitter: WordSplitter, encode_part: Callable[[str], list[int]]) -> None:
-        self.splitter, self.encode_part = splitter, encode_part
+    Beyond `remembered` distinct words it starts afresh.
+    """
+
+    def __init__(self, splitter: WordSplitter, encode_part: Callable[[str], list[int]], remembered: int = CACHED_WORDS) -> None:
+        self.splitter, self.encode_part, self.remembered = splitter, encode_part, remembered
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -105,7 +108,7 @@ class CachedWords:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(self.words) > CACHED_WORDS:
+            if len(self.words) > self.remembered:
                 self.words.clear()
                 self.parts.clear()
             self._learn(set(words).difference(self.words))
