@@ -13,7 +13,6 @@ import math
 from collections.abc import Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,21 +113,16 @@ def encode(text: Column | str, tokenizer: str) -> Column:
 
 def decode(ids: Column | str, tokenizer: str) -> Column:
     """The text of token ids for tokenizers without a decoder: the tokens joined by spaces."""
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        config = json.loads(tokenizer)
-        if config.get("decoder"):
-            raise ValueError("the tokenizer has a decoder of its own")
-        named = config["model"]["vocab"] | {t["content"]: t["id"] for t in config["added_tokens"]}
-        tokens = np.empty(max(named.values()) + 1, dtype=object)
-        for token, i in named.items():
-            tokens[i] = token
-        for lists in batches:
-            values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            yield pa.array([" ".join(tokens[values[a:b]].tolist()) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "string")(ids)
+    config = json.loads(tokenizer)
+    named = config["model"]["vocab"] | {t["content"]: t["id"] for t in config["added_tokens"]}
+    if config.get("decoder") or any("\n" in token for token in named):
+        raise ValueError("the tokenizer has a decoder of its own, or a token with a line feed")
+    tokens = [""] * (max(named.values()) + 1)
+    for token, i in named.items():
+        tokens[i] = token
+    # Spark splits this constant once and looks the tokens up without leaving the JVM.
+    vocabulary = F.split(F.lit("\n".join(tokens)), "\n", -1)
+    return F.array_join(F.transform(ids, lambda i: F.get(vocabulary, i)), " ")
 
 
 def encode_and_decode(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
