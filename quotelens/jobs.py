@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.plans import anomaly, assortment, feed, markets, prices, products, register, series
+from quotelens.plans import anomaly, assortment, feed, markets, prices, products, register, repair, series
 from quotelens.sinks import jdbc as jdbc_sink
 from quotelens.sinks import tables as table_sink
 from quotelens.sources import provinces as province_source
@@ -30,6 +30,11 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+def cleaned_path(tables: str) -> str:
+    """Where the jobs look for a cleaned quotes table inside the folder ``tables``."""
+    return f"{tables.rstrip('/')}/quotes"
+
+
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the white-space feed."""
     return spark.read.parquet(table_path(tables, "quote_lines"))
@@ -51,8 +56,9 @@ def market_directory(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def valid_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed valid quotes of the white-space feed."""
-    return quote_source.parse_quotes(quote_lines(spark, tables))
+    """Typed valid quotes: the cleaned table ``quotes`` of the folder where there is one, else the parsed lines."""
+    cleaned = table_sink.read_latest(spark, cleaned_path(tables), quote_source.QUOTE_SCHEMA)
+    return quote_source.parse_quotes(quote_lines(spark, tables)) if cleaned is None else cleaned
 
 
 def province_entries(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,8 +70,8 @@ def province_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid quotes of the white-space feed (the cleaned table)."""
-    return valid_quotes(spark, tables)
+    """Valid quotes of the white-space feed, always parsed from the lines."""
+    return quote_source.parse_quotes(quote_lines(spark, tables))
 
 
 def clean_feed(spark: SparkSession, tables: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
@@ -582,6 +588,19 @@ def quotes_with_register_state(spark: SparkSession, tables: str) -> DataFrame:
     return register.quotes_with_register_state(valid_quotes(spark, tables), market_directory(spark, tables))
 
 
+def repair_rejected_lines(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Write the quotes recovered from rejected lines to a table of their own and return them."""
+    repaired = repair.repair_rejected_lines(quote_lines(spark, tables), province_entries(spark, tables))
+    target = table or table_sink.fresh_table_path(spark, "repaired_quotes")
+    table_sink.write_snapshot(repaired, target)
+    return table_sink.read_latest(spark, target, repaired.schema)
+
+
+def reconcile_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """Quotes and mean prices of both feeds, market by market and day by day."""
+    return repair.reconcile_feeds(valid_quotes(spark, tables), parse_quotes_tab(spark, tables))
+
+
 def publish_result_tables(
     spark: SparkSession,
     tables: str,

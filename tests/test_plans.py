@@ -74,7 +74,7 @@ def test_similarity_ranking_is_limited_per_task(spark, tables):
 ACTING_JOBS = {
     "append_market_counts_jdbc", "upsert_market_counts", "export_quotes_by_province", "market_count_report_lines",
     "clean_feed", "market_directory_current", "market_product_components", "similar_markets_top5",
-    "sigma_clipped_mean_price", "market_clusters_by_assortment",
+    "sigma_clipped_mean_price", "market_clusters_by_assortment", "repair_rejected_lines",
 }
 
 
