@@ -2,7 +2,7 @@
 
 Words become vectors through hashed tables; filters over one, two and three words are max-pooled over the
 whole document, so one insult in a long text is enough. The network is trained in numpy on a bounded
-sample of labelled documents, and decision thresholds are calibrated for each language.
+sample of labelled documents, and decision thresholds are calibrated for each language on all of them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 #: Labelled documents of each class that training reads at most.
 SAMPLE_PER_CLASS = 2000
+#: Toxic documents that a language needs for its own threshold, and how finely scores are counted for it.
+LEAST_TOXIC, STEPS_PER_LOG_ODDS = 20, 16
 #: Zero vectors after each document, so that filters don't reach into the next and an empty one has a position.
 PADDING = max(WIDTHS) - 1
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -163,24 +165,41 @@ class ToxicityModel(NamedTuple):
         return score >= limit
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap below which the F1 measure is best; 0.5 if nothing does better."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
-    usual = scores >= 0.5
-    if 2 * labels[usual].sum() / max(1, usual.sum() + labels.sum()) >= f1.max():
+def _threshold(bins: pd.DataFrame) -> float:
+    """The middle of the gap below which the F1 measure is best; 0.5 if nothing does better.
+
+    `bins` are ranges of scores without overlap: their lowest and highest score, rows and toxic rows.
+    """
+    bins = bins.sort_values("low", ascending=False)
+    low, high, hits = bins["low"].to_numpy(), bins["high"].to_numpy(), bins["toxic"].cumsum().to_numpy()
+    f1 = 2 * hits / (bins["n"].cumsum().to_numpy() + hits[-1])
+    usual = int((low >= 0.5).sum())
+    if usual and f1[usual - 1] >= f1.max():
         return 0.5
     cut = int(np.argmax(f1))
-    return float((scores[order[cut]] + scores[order[min(cut + 1, len(order) - 1)]]) / 2)
+    return float((low[cut] + np.append(high[1:], low[-1])[cut]) / 2)
+
+
+def thresholds(model: ToxicityModel, docs: DataFrame, marks: DataFrame) -> dict[str, float]:
+    """The best threshold of each language with enough toxic documents, from all marked documents.
+
+    Documents are scored before they meet their marks, so no text is shuffled; only counts by language and
+    step of the score's log odds come to the driver.
+    """
+    scored = docs.select("id", "lang", model.score("text").alias("score")).join(marks, "id").where("lang IS NOT NULL")
+    inside = F.least(F.greatest("score", F.lit(1e-9)), F.lit(1 - 1e-9))
+    step = F.floor(F.log(inside / (1 - inside)) * STEPS_PER_LOG_ODDS)
+    bins = scored.groupBy("lang", step.alias("step")).agg(F.min("score").alias("low"), F.max("score").alias("high"), F.count("*").alias("n"), F.sum("label").alias("toxic")).toPandas()
+    return {lang: _threshold(own) for lang, own in bins.groupby("lang") if own["toxic"].sum() >= LEAST_TOXIC}
 
 
 def fit(docs: DataFrame, marks: DataFrame, per_class: int = SAMPLE_PER_CLASS, steps: int = 600, seed: int = 7) -> ToxicityModel:
     """Trains on documents (id, text, lang) and their marks (id, label), where label 1 is toxic and 0 is not.
 
-    At most `per_class` documents of each label are read, chosen by a hash of their id; their whole texts
-    are hashed in Spark tasks, and only table rows come to the driver. Half of them give the words' first
-    evidence, the other half train the network and set the thresholds, so rare words aren't trusted twice.
+    At most `per_class` documents of each label train the network, chosen by a hash of their id; their whole
+    texts are hashed in Spark tasks, and only table rows come to the driver. Half of them give the words' first
+    evidence, the other half train the network, so rare words aren't trusted twice. All marked documents, with
+    their natural share of toxic ones, set the thresholds.
     Without documents of both labels every score is 0.
     """
     marks = marks.where("label IN (0, 1) AND id IS NOT NULL").groupBy("id").agg(F.max("label").alias("label"))
@@ -194,9 +213,9 @@ def fit(docs: DataFrame, marks: DataFrame, per_class: int = SAMPLE_PER_CLASS, st
                 part = batch.slice(at, n)
                 texts = rows(*text_bytes(part.column("text")))
                 lists = [texts.rows[a:b].tobytes() for a, b in zip(texts.first[:-1], texts.first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), part.column("lang").cast(pa.string()), pa.array(lists, pa.binary())], ["label", "lang", "rows"])
+                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.int32()), pa.array(lists, pa.binary())], ["label", "rows"])
 
-    found = sample.select("label", "lang", "text").mapInArrow(encoded, "label int, lang string, rows binary").toPandas()
+    found = sample.select("label", "text").mapInArrow(encoded, "label int, rows binary").toPandas()
     labels = found["label"].to_numpy(dtype=np.float64)
     if len({*labels}) < 2:
         return ToxicityModel(None, {})
@@ -215,10 +234,8 @@ def fit(docs: DataFrame, marks: DataFrame, per_class: int = SAMPLE_PER_CLASS, st
     for step in range(steps):
         chosen = random.choice(training, min(32, len(training)), replace=False)
         network.train_on(_subset(texts, chosen), labels[chosen], weights[chosen], 0.3 / (1 + 5 * step / steps))
-    scores = np.concatenate([network.scores(_subset(texts, training[at : at + 256])) for at in range(0, len(training), 256)])
-    frame = pd.DataFrame({"lang": found["lang"].to_numpy()[training], "score": scores, "label": labels[training]})
-    enough = {lang: own for lang, own in frame.groupby("lang") if own["label"].sum() >= 20}
-    return ToxicityModel(network, {lang: _threshold(own["score"].to_numpy(), own["label"].to_numpy()) for lang, own in enough.items()})
+    model = ToxicityModel(network, {})
+    return model._replace(thresholds=thresholds(model, docs, marks))
 
 
 def _held_out(id_col: str) -> Column:

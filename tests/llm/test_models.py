@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,22 @@ def test_toxicity_generalises_and_ignores_case(spark):
     assert [r.r for r in scores] == [False, False, True]
 
 
+def test_thresholds_use_all_labels(spark):
+    """A language with few of the sampled documents has its own threshold. The insult is made up."""
+    texts = sentences(900, [f"word{k}" for k in range(100)])
+    rows = [(i, x + " zorgle" * (i % 3 == 0), "xx" if i % 10 == 0 else "en", int(i % 3 == 0)) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string, label int")
+    model = toxicity.fit(docs.drop("label"), docs.select("id", "label"), per_class=60, steps=100)
+    assert sorted(model.thresholds) == ["en", "xx"]
+
+
+def test_threshold_is_best_for_the_counted_rows():
+    bins = pd.DataFrame({"low": [0.1, 0.3, 0.6, 0.9], "high": [0.2, 0.4, 0.7, 0.95], "n": [900, 50, 40, 10], "toxic": [0, 45, 38, 10]})
+    assert toxicity._threshold(bins) == pytest.approx(0.25)
+    assert toxicity._threshold(bins.assign(toxic=[0, 0, 38, 10])) == 0.5
+    assert toxicity._threshold(bins.assign(toxic=[0, 0, 0, 10])) == pytest.approx(0.8)
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "text", "en")], "id long, text string, lang string")
     model = toxicity.fit(docs, spark.createDataFrame([(1, 0)], "id long, label int"))
