@@ -27,7 +27,7 @@ FREQUENT_WORDS, SINGLE_WORDS, ENDINGS, CLASSES = 1 << 17, 511, 512, 48
 ENDING_BYTES = 3
 UNITS = 1 + SINGLE_WORDS + ENDINGS  # unit 0 is the end of a text
 END = np.uint64(0)
-#: Taken from the count of every word and given to unseen words of its group.
+#: Taken from the count of every word and shared by the unseen words of its group.
 DISCOUNT = 0.6
 
 
@@ -133,6 +133,16 @@ def exchange_clusters(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.nd
     return own
 
 
+def unseen_word_count(types: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """The count that one unseen word of a group gets, from the group's words, those seen once and those seen twice.
+
+    What the group reserves is shared by its unseen words. Chao's estimate gives their number; it is a lower
+    bound, so there are at least as many as keep an unseen word from scoring above one seen once.
+    """
+    reserved = DISCOUNT * types + 1
+    return reserved / np.maximum(once * (once - 1) / (2 * (twice + 1)), reserved / (1 - DISCOUNT))
+
+
 class ClassModel(NamedTuple):
     """Frequent words, log10 P(class | class before) and log10 P(unit | class), ready for scoring."""
 
@@ -180,12 +190,13 @@ def fit(texts: DataFrame) -> ClassModel:
     transitions = (between + 10 * share) / (between.sum(axis=1, keepdims=True) + 10)
     totals = matrix.sum(axis=0)
     emissions = (totals + 1) / (member.T @ (totals + 1))[classes]
-    # Words of an ending group that are no units: their number sets what unseen words of the group get.
+    # Words of an ending group that are no units: their number sets what unseen words of the group get together.
     own = spark.createDataFrame([(int(x),) for x in hashes[units >= 0].view(np.int64)], "word long")
-    kinds = counts.join(F.broadcast(own), "word", "left_anti").groupBy("ending").count().toPandas()
-    types = np.zeros(UNITS)
-    types[1 + SINGLE_WORDS + kinds["ending"].to_numpy(dtype=np.int64)] = kinds["count"]
-    unseen = (DISCOUNT * types + 1) / (totals + 1)
+    kinds = counts.join(F.broadcast(own), "word", "left_anti").groupBy("ending").agg(F.count("*").alias("types"), F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).toPandas()
+    types, once, twice = np.zeros((3, UNITS))
+    for values, name in ((types, "types"), (once, "once"), (twice, "twice")):
+        values[1 + SINGLE_WORDS + kinds["ending"].to_numpy(dtype=np.int64)] = kinds[name]
+    unseen = unseen_word_count(types, once, twice) / (totals + 1)
     return ClassModel(words, classes, np.log10(transitions), np.log10(emissions), totals, unseen, n_tokens, n_words, counts.select("word", "count"))
 
 
@@ -204,7 +215,7 @@ def _scored(model: ClassModel):
             grouped, frequent = units > SINGLE_WORDS, counts > 0
             within = np.log10(totals[units] + 1)  # P(word | group) is its discounted count over this total
             score -= np.where(grouped, within, 0)
-            score += np.where(grouped & frequent, np.log10(np.maximum(counts - DISCOUNT, DISCOUNT)), 0)
+            score += np.where(grouped & frequent, np.log10(np.maximum(counts - DISCOUNT, 1 - DISCOUNT)), 0)
             base = np.where(frequent, np.log10(counts + 1), 0) - base_total
             n = batch.num_rows
             sums = [np.bincount(tokens.texts, x, n) for x in (np.ones(len(units)), frequent, base, score)]

@@ -110,6 +110,15 @@ def test_word_probabilities_add_up(spark):
     assert np.allclose(np.bincount(model.classes, 10**model.emissions), np.bincount(model.classes) > 0)
 
 
+def test_unseen_words_score_no_higher_than_words_seen_once(spark):
+    """The words are made up; all end alike, so they are in one group."""
+    train = spark.createDataFrame([(" ".join(f"{k}ending" for k in range(3000)),), (" ".join(f"w{k} w{k}" for k in range(600)),)], "text string")
+    model = class_model.fit(train)
+    texts = spark.createDataFrame([(k, f"{k}ending") for k in range(2990, 3010)], "id long, text string")
+    found = {r.id: r.score for r in class_model.score(texts, model).collect()}
+    assert max(found[k] for k in range(3000, 3010)) <= min(found[k] for k in range(2990, 3000)) + 1e-9
+
+
 def test_exchange_clustering_finds_alternating_groups():
     pairs = np.zeros((20, 20))
     pairs[:10, 10:] = pairs[10:, :10] = 5
