@@ -36,8 +36,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each similarity class."""
+    """Keeps the document with the smallest id of each similarity class; texts without words are one class."""
     copies = similar_classes(docs).where("doc_id != class_id").select("doc_id")
+    empty = docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select("doc_id")
+    first = empty.agg(F.min("doc_id").alias("first"))  # one row
+    copies = copies.union(empty.join(F.broadcast(first), F.col("doc_id") > F.col("first")).select("doc_id"))
     return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from corpus_pipeline import without_near_copies
 from quotelens.llm.components import connected_components
 from quotelens.llm.line_dedup import drop_repeated_lines
 from quotelens.llm.similar_documents import bands_for, similar_classes
@@ -75,6 +76,12 @@ def test_lines_match_brute_force(spark):
     assert {r.doc_id: (r.text, *r.stats) for r in out.collect()} == expected
 
 
+def test_one_text_without_words_stays(spark):
+    texts = ["some words", "", None, " \n\t", "other words"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_copies(spark, docs, "").collect()) == [0, 1, 4]
+
+
 def test_rows_without_or_with_equal_ids(spark):
     line = "this line is in every row"
     docs = spark.createDataFrame([(None, line), (2, line), (2, line), (3, line), (3, None)], "doc_id long, text string")
