@@ -57,27 +57,21 @@ def _length(values: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words covered by runs of three words that occur at least twice.
 
-    Each run is one number, its hash above its position. Sorted, equal runs are neighbours, so the work
-    grows with n log n. The position takes only the bits that the text's length needs, the hash the rest.
+    Each run is its whole 64-bit hash and its position. Sorted, equal runs are neighbours, so the work grows
+    with n log n.
     """
+    runs = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda word, at: F.struct(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("run"), at.cast("long").alias("at")),
+    )
 
-    def covered(bits: Column) -> Column:
-        room = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
-        runs = F.transform(
-            F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-            lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).bitwiseAND(-room).bitwiseOR(at.cast("long")),
-        )
-
-        def positions(ordered: Column) -> Column:
-            run = lambda x: x.bitwiseAND(-room)
-            again = F.filter(ordered, lambda x, k: (run(x) == run(F.get(ordered, k + 1))) | (run(x) == run(F.get(ordered, k - 1))))
-            return F.array_sort(F.transform(again, lambda x: x.bitwiseAND(room - 1)))
-
-        # A run covers three words, or fewer where the next one starts among them.
-        spans = lambda at: F.aggregate(F.transform(at, lambda x, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, k + 1) - x, F.lit(3).cast("long")))), F.lit(0).cast("long"), lambda a, b: a + b)
-        return _with(_with(F.sort_array(runs), positions), spans)
+    def positions(ordered: Column) -> Column:
+        again = F.filter(ordered, lambda x, k: (x["run"] == F.get(ordered, k + 1)["run"]) | (x["run"] == F.get(ordered, k - 1)["run"]))
+        return F.array_sort(F.transform(again, lambda x: x["at"]))
 
-    return _with(F.length(F.bin(F.size(words))), covered)
+    # A run covers three words, or fewer where the next one starts among them.
+    spans = lambda at: F.aggregate(F.transform(at, lambda x, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, k + 1) - x, F.lit(3).cast("long")))), F.lit(0).cast("long"), lambda a, b: a + b)
+    return _with(_with(F.sort_array(runs), positions), spans)
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -37,6 +37,13 @@ def test_measurements_match_brute_force(spark):
         assert (row.n_symbols, row.n_dup_lines, row.n_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len({*lines}), len(lines))
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    """The hashes of two of these made-up runs agree in their upper 47 bits."""
+    text = " ".join([*(f"w{k}" for k in range(70000)), "a4273540 b c", "a29319379 b c"])
+    row = measured(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (70006, 0)
+
+
 def test_policies_and_ablation_read_only_the_ledger(spark):
     words = [f"word{k}" for k in range(80)]
     texts = [" ".join(words), "too short", " ".join(w + "!" for w in words), " ".join(w.upper() + "!" for w in words)]
