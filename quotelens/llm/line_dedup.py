@@ -13,6 +13,7 @@ from .storage import read_table, stored
 from .text import by_bytes
 
 MIN_CHARS = 10
+MIN_DOCUMENTS = 2
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -51,8 +52,8 @@ def _without(min_chars: int):
     return run
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stats_col: str | None = None, min_chars: int = MIN_CHARS) -> DataFrame:
-    """`docs` without the lines that a document with a smaller id also has.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stats_col: str | None = None, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """`docs` without the lines that at least `min_documents` documents have, but for the one with the smallest id.
 
     Lines are compared without outer ASCII white space and with A-Z in lower case. Those of fewer than
     `min_chars` characters always stay. All copies stay in the document with the smallest id; the other
@@ -68,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id_type = rows.schema["id"].dataType.simpleString()
     lines = rows.select("id", "text").where("id IS NOT NULL").mapInArrow(_document_lines(min_chars), f"id {id_type}, key binary")
     # Stored, so that both sides of the join are shuffled for it and Spark can split the task of a very common line.
-    repeated = stored(lines.groupBy("key").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select("key", "owner"))
+    repeated = stored(lines.groupBy("key").agg(F.min("id").alias("owner"), F.count_distinct("id").alias("n_documents")).where(F.col("n_documents") >= min_documents).select("key", "owner"))
     dropped = lines.join(repeated, "key").where("id > owner").groupBy("id").agg(F.collect_set("key").alias("dropped"))
     cleaned = F.arrow_udf(_without(min_chars), "text string, n_lines long, n_dropped long")
     out = rows.join(dropped, "id", "left").select("rest", cleaned("text", "dropped").alias("cleaned"))

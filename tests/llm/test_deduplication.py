@@ -76,6 +76,14 @@ def test_lines_match_brute_force(spark):
     assert {r.doc_id: (r.text, *r.stats) for r in out.collect()} == expected
 
 
+def test_lines_in_enough_documents(spark):
+    """Documents 1 and 2 have both lines, document 3 only one; a second row of a document doesn't count."""
+    both = "a line in three\na line in two"
+    docs = spark.createDataFrame([(1, both), (2, both), (2, both), (3, "a line in three")], "doc_id long, text string")
+    out = drop_repeated_lines(docs, min_documents=3).collect()
+    assert sorted(tuple(r) for r in out) == [(1, both), (2, "a line in two"), (2, "a line in two"), (3, "")]
+
+
 def test_one_text_without_words_stays(spark):
     texts = ["some words", "", None, " \n\t", "other words"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
