@@ -15,6 +15,9 @@ from .storage import read_table, stored
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 
+#: 64-bit words of the filter through which the documents' shingles pass: one megabyte, whatever the benchmark's size.
+FILTER_WORDS = 1 << 17
+
 #: Words are runs of a-z, digits and characters beyond ASCII, once A-Z are lower-cased.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -51,16 +54,31 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return shingles.select("window", "n_words", "size", "shingle", "at", covers.alias("covers"))
 
 
+def _filter_place(shingle: str) -> tuple[Column, Column]:
+    """The word and the bit of the filter that belong to a shingle."""
+    value = F.xxhash64(shingle)
+    return F.shiftrightunsigned(value, 6) % FILTER_WORDS, value.bitwiseAND(F.lit(63)).cast("int")
+
+
+def _filter(shingles: DataFrame) -> Column:
+    """The filter as one array; the bit of every benchmark shingle is 1."""
+    word, bit = _filter_place("shingle")
+    used = shingles.groupBy(word.alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    words = shingles.sparkSession.range(FILTER_WORDS).join(used, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
+    return words.agg(F.array_sort(F.collect_list("word"))["bits"]).scalar()
+
+
 def _found_shingles(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """`document, at, shingle`: each place (from 0) of a document where a benchmark shingle begins.
 
-    The documents' shingles are compared as they are made. Spark sends the benchmark's to all tasks while they are
-    below its own broadcast limit and shuffles both sides beyond it.
+    The filter drops almost all other shingles as they are made, so the join shuffles few places.
     """
+    word, bit = _filter_place("shingle")
+    passes = F.getbit(F.get(_filter(shingles), word.cast("int")), bit) == 1
     sizes = [r.size for r in shingles.select("size").distinct().collect()]  # at most SHINGLE_WORDS numbers
     found = None
     for size in sizes:
-        own = docs.select("document", F.posexplode(_runs(F.col("words"), size)).alias("at", "shingle"))
+        own = docs.select("document", F.posexplode(_runs(F.col("words"), size)).alias("at", "shingle")).where(passes)
         found = own if found is None else found.unionByName(own)
     if found is None:
         found = docs.select("document", F.lit(0).alias("at"), F.lit("").alias("shingle")).where("false")
