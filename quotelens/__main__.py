@@ -22,7 +22,7 @@ from quotelens.sinks import tables as table_sink
 
 
 # Readers of the input tables: useful from Python, not jobs of their own.
-READERS = {"quote_lines", "tab_quote_lines", "province_lines", "market_directory", "valid_quotes", "province_entries"}
+READERS = {"quote_lines", "tab_quote_lines", "province_lines", "market_directory", "valid_quotes", "valid_tab_quotes", "province_entries"}
 
 
 def job_names() -> list[str]:

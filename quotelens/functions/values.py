@@ -52,10 +52,22 @@ def exact_mean(value: Column | str) -> Column:
     return F.sum(v).cast("double") / F.count(v)
 
 
-def decimal_mean(value: Column | str) -> Column:
-    """Aggregate: the mean as a high-scale decimal, for exact ordering and ties."""
+def mean_order(value: Column | str) -> Column:
+    """Aggregate: a struct that sorts and compares as the exact mean does, for orderings and ties.
+
+    Holds the whole part of sum / count in units of 0.0001, then two groups of 18 further decimal digits. Different
+    means of fewer than 10^18 values differ within these digits.
+    """
     v = _col(value)
-    return F.sum(v) / F.count(v)
+    n = F.count(v).cast("decimal(19,0)")
+    units = (F.sum(v) * 10000).cast("decimal(38,0)")
+    rest = F.pmod(units, n).cast("decimal(19,0)")
+    parts = [F.call_function("div", units - rest, n)]
+    for _ in range(2):
+        scaled = (rest * F.lit(10**18).cast("decimal(19,0)")).cast("decimal(38,0)")
+        parts.append(F.call_function("div", scaled, n))
+        rest = F.pmod(scaled, n).cast("decimal(19,0)")
+    return F.struct(*(part.alias(f"part{k}") for k, part in enumerate(parts)))
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 4, digits: int = 2) -> Column:

@@ -13,28 +13,29 @@ keyword arguments with defaults.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.plans import anomaly, assortment, feed, markets, prices, products, register, repair, series
+from quotelens.plans import anomaly, assortment, choices, corrections, feed, markets, movements, prices, products, register, repair, series, summaries
+from quotelens.session import cut_lineage
 from quotelens.sinks import jdbc as jdbc_sink
 from quotelens.sinks import tables as table_sink
 from quotelens.sources import provinces as province_source
 from quotelens.sources import quotes as quote_source
 
 
+# Session setting with the path of a cleaned quotes table for all jobs to read instead of the feed's lines.
+CLEANED_QUOTES_SETTING = "quotelens.quotes"
+
+
 def table_path(tables: str, name: str) -> str:
     """Path of input table ``name`` inside the folder ``tables``."""
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def cleaned_path(tables: str) -> str:
-    """Where the jobs look for a cleaned quotes table inside the folder ``tables``."""
-    return f"{tables.rstrip('/')}/quotes"
-
-
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines of the white-space feed."""
     return spark.read.parquet(table_path(tables, "quote_lines"))
@@ -56,9 +57,27 @@ def market_directory(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def valid_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed valid quotes: the cleaned table ``quotes`` of the folder where there is one, else the parsed lines."""
-    cleaned = table_sink.read_latest(spark, cleaned_path(tables), quote_source.QUOTE_SCHEMA)
-    return quote_source.parse_quotes(quote_lines(spark, tables)) if cleaned is None else cleaned
+    """Typed valid quotes: those of the cleaned table named by the setting ``quotelens.quotes``, else the parsed lines.
+
+    Only the caller knows whether a cleaned table holds the newest deliveries, so none is used unless it is named.
+    """
+    cleaned = spark.conf.get(CLEANED_QUOTES_SETTING, None)
+    return quote_source.read_quotes(spark, cleaned) if cleaned else quote_source.parse_quotes(quote_lines(spark, tables))
+
+
+def _appended(rows: DataFrame, name: str, table: str | None, *columns: str) -> DataFrame:
+    """Append ``columns`` of ``rows`` to the result table and return all of ``rows``, computed once.
+
+    Sorted rows, of which there are few, go into one file in their order.
+    """
+    result = cut_lineage(rows)
+    table_sink.append(result.select(*columns), table or table_sink.fresh_table_path(rows.sparkSession, name))
+    return result
+
+
+def _print_lines(lines: DataFrame) -> None:
+    for row in lines.toLocalIterator():
+        print(row.line)
 
 
 def province_entries(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,9 +88,9 @@ def province_entries(spark: SparkSession, tables: str) -> DataFrame:
 # --- cleaning -----------------------------------------------------------------
 
 
-def parse_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid quotes of the white-space feed, always parsed from the lines."""
-    return quote_source.parse_quotes(quote_lines(spark, tables))
+def parse_quotes(spark: SparkSession, tables: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Write the valid quotes and the quarantine of the white-space feed, as ``clean_feed`` does; return the quotes."""
+    return clean_feed(spark, tables, quotes_table, quarantine_table)
 
 
 def clean_feed(spark: SparkSession, tables: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
@@ -91,14 +110,24 @@ def clean_tab_feed(spark: SparkSession, tables: str, quotes_table: str | None =
     return table_sink.read_latest(spark, quotes_out, quote_source.QUOTE_SCHEMA)
 
 
-def parse_quotes_tab(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid quotes of the tab feed."""
+def parse_quotes_tab(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Write the valid quotes of the tab feed to a table, repeated lines included, and return them."""
+    target = table or table_sink.fresh_table_path(spark, "tab_quotes")
+    table_sink.write_snapshot(valid_tab_quotes(spark, tables), target)
+    return table_sink.read_latest(spark, target, quote_source.QUOTE_SCHEMA)
+
+
+def valid_tab_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed valid quotes of the tab feed."""
     return quote_source.parse_quotes_tab(tab_quote_lines(spark, tables))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Rejected lines of the white-space feed with their field counts."""
-    return quote_source.quarantine_bad_lines(quote_lines(spark, tables))
+def quarantine_bad_lines(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Write the rejected lines of the white-space feed, with their field counts, to a quarantine table; return them."""
+    target = table or table_sink.fresh_table_path(spark, "quarantine")
+    rejected = quote_source.quarantine_bad_lines(quote_lines(spark, tables))
+    table_sink.write_snapshot(rejected, target)
+    return table_sink.read_latest(spark, target, quote_source.QUARANTINE_SCHEMA)
 
 
 def dedup_quote_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,9 +163,9 @@ def distinct_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return feed.distinct_quotes(quote_lines(spark, tables))
 
 
-def provinces_without_markets(spark: SparkSession, tables: str) -> DataFrame:
-    """List entries with no valid quote."""
-    return feed.provinces_without_markets(valid_quotes(spark, tables), province_entries(spark, tables))
+def provinces_without_markets(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """List entries with no valid quote; appended to a result table."""
+    return _appended(feed.provinces_without_markets(valid_quotes(spark, tables), province_entries(spark, tables)), "provinces_without_markets", table, "province")
 
 
 def quoted_provinces_not_listed(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,8 +187,10 @@ def late_quote_report(spark: SparkSession, tables: str, lateness_days: int = 2)
 
 
 def markets_per_province(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct markets per province."""
-    return markets.markets_per_province(valid_quotes(spark, tables))
+    """Distinct markets per province; also printed, one sentence per province."""
+    counts = cut_lineage(markets.markets_per_province(valid_quotes(spark, tables)))
+    _print_lines(markets.report_lines(counts))
+    return counts
 
 
 def cities_per_province(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,23 +203,25 @@ def quotes_per_market(spark: SparkSession, tables: str) -> DataFrame:
     return markets.quotes_per_market(valid_quotes(spark, tables))
 
 
-def markets_selling_product(spark: SparkSession, tables: str, product: str = "樱桃") -> DataFrame:
-    """Where a product is quoted."""
-    return markets.markets_selling_product(valid_quotes(spark, tables), product)
+def markets_selling_product(spark: SparkSession, tables: str, product: str = "樱桃", table: str | None = None) -> DataFrame:
+    """Where a product is quoted; appended to a result table."""
+    return _appended(markets.markets_selling_product(valid_quotes(spark, tables), product), "markets_selling_product", table, "province", "city", "market", "product")
 
 
 def markets_selling_product_by_province(
-    spark: SparkSession, tables: str, product: str = "土豆", provinces: Sequence[str] = ("山东", "山西")
+    spark: SparkSession, tables: str, product: str = "土豆", provinces: Sequence[str] = ("山东", "山西"), table: str | None = None
 ) -> DataFrame:
-    """Markets quoting a product in chosen provinces."""
-    return markets.markets_selling_product_by_province(valid_quotes(spark, tables), product, provinces)
+    """Markets quoting a product in chosen provinces; appended to a result table."""
+    return _appended(markets.markets_selling_product_by_province(valid_quotes(spark, tables), product, provinces), "markets_selling_product_by_province", table, "province", "market_count")
 
 
 def product_listing_share(
-    spark: SparkSession, tables: str, province: str = "山东", product: str = "蛤蜊"
+    spark: SparkSession, tables: str, province: str = "山东", product: str = "蛤蜊", table: str | None = None
 ) -> DataFrame:
-    """Markets selling a product over the province's distinct market-product listings."""
-    return markets.product_listing_share(valid_quotes(spark, tables), province, product)
+    """Markets selling a product over the province's distinct market-product listings; appended to a result table."""
+    share = _appended(markets.product_listing_share(valid_quotes(spark, tables), province, product), "product_listing_share", table, "listing_count", "market_count", "proportion")
+    _print_lines(markets.report_lines(share, "{listing_count} {market_count} {proportion}"))
+    return share
 
 
 def product_market_share(
@@ -203,9 +236,9 @@ def product_share_all_provinces(spark: SparkSession, tables: str) -> DataFrame:
     return markets.product_share_all_provinces(valid_quotes(spark, tables))
 
 
-def top_markets_per_province(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    """Each province's k markets with the most products."""
-    return markets.top_markets_per_province(valid_quotes(spark, tables), k)
+def top_markets_per_province(spark: SparkSession, tables: str, k: int = 3, table: str | None = None) -> DataFrame:
+    """Each province's k markets with the most products; appended to a result table."""
+    return _appended(markets.top_markets_per_province(valid_quotes(spark, tables), k), "top_markets_per_province", table, "province", "market", "product_count")
 
 
 def top_markets_per_province_with_ties(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
@@ -251,19 +284,19 @@ def daily_province_coverage(spark: SparkSession, tables: str) -> DataFrame:
 # --- products ---------------------------------------------------------------------
 
 
-def products_per_province(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct products per province."""
-    return products.products_per_province(valid_quotes(spark, tables))
+def products_per_province(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Distinct products per province; appended to a result table."""
+    return _appended(products.products_per_province(valid_quotes(spark, tables)), "products_per_province", table, "province", "product_count")
 
 
-def top_provinces_by_variety(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
-    """The k provinces with the most products."""
-    return products.top_provinces_by_variety(valid_quotes(spark, tables), k)
+def top_provinces_by_variety(spark: SparkSession, tables: str, k: int = 5, table: str | None = None) -> DataFrame:
+    """The k provinces with the most products; appended to a result table."""
+    return _appended(products.top_provinces_by_variety(valid_quotes(spark, tables), k), "top_provinces_by_variety", table, "province")
 
 
-def common_products_of_top_provinces(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    """Products quoted in all of the top-k provinces by variety."""
-    return products.common_products_of_top_provinces(valid_quotes(spark, tables), k)
+def common_products_of_top_provinces(spark: SparkSession, tables: str, k: int = 3, table: str | None = None) -> DataFrame:
+    """Products quoted in all of the top-k provinces by variety; appended to a result table."""
+    return _appended(products.common_products_of_top_provinces(valid_quotes(spark, tables), k), "common_products_of_top_provinces", table, "product")
 
 
 def product_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -288,7 +321,7 @@ def province_pair_common_products(spark: SparkSession, tables: str) -> DataFrame
 
 def product_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Product names of the tab feed that differ only by white space."""
-    return products.product_name_variants(parse_quotes_tab(spark, tables))
+    return products.product_name_variants(valid_tab_quotes(spark, tables))
 
 
 def heavy_hitter_products(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
@@ -344,21 +377,23 @@ def dearest_market_per_product(spark: SparkSession, tables: str) -> DataFrame:
     return prices.dearest_market_per_product(valid_quotes(spark, tables))
 
 
-def trimmed_price_over_n(spark: SparkSession, tables: str, province: str = "山西") -> DataFrame:
-    """(sum - max - min) / n per product in a province."""
-    return prices.trimmed_price_over_n(valid_quotes(spark, tables), province)
+def trimmed_price_over_n(spark: SparkSession, tables: str, province: str = "山西", table: str | None = None) -> DataFrame:
+    """(sum - max - min) / n per product in a province; appended to a result table."""
+    return _appended(prices.trimmed_price_over_n(valid_quotes(spark, tables), province), "trimmed_price_over_n", table, "product", "avg_price")
 
 
-def trimmed_mean_price(spark: SparkSession, tables: str, province: str = "山西") -> DataFrame:
-    """Trimmed mean per product over the de-duplicated tab feed."""
-    return prices.trimmed_mean_price(tab_quote_lines(spark, tables), province)
+def trimmed_mean_price(spark: SparkSession, tables: str, province: str = "山西", table: str | None = None) -> DataFrame:
+    """Trimmed mean per product over the de-duplicated tab feed; appended to a result table."""
+    means = _appended(prices.trimmed_mean_price(tab_quote_lines(spark, tables), province), "trimmed_mean_price", table, "province", "product", "avg_price")
+    _print_lines(markets.report_lines(means, "{province} {product} {avg_price}"))
+    return means
 
 
 def top_price_quotes(
-    spark: SparkSession, tables: str, provinces: Sequence[str] = prices.NORTH_EAST, k: int = 10
+    spark: SparkSession, tables: str, provinces: Sequence[str] = prices.NORTH_EAST, k: int = 10, table: str | None = None
 ) -> DataFrame:
-    """The k dearest distinct (province, product, price) triples."""
-    return prices.top_price_quotes(valid_quotes(spark, tables), provinces, k)
+    """The k dearest distinct (province, product, price) triples; appended to a result table."""
+    return _appended(prices.top_price_quotes(valid_quotes(spark, tables), provinces, k), "top_price_quotes", table, "province", "product", "price")
 
 
 def top_products_by_max_price(
@@ -518,7 +553,7 @@ def append_market_counts_jdbc(
     if url.startswith("jdbc:derby:"):
         props.setdefault("driver", jdbc_sink.EMBEDDED_DERBY_DRIVER)
     target = table or f"MARKET_COUNTS_{table_sink.new_snapshot_id().replace('-', '_').upper()}"
-    result = markets_per_province(spark, tables)
+    result = cut_lineage(markets.markets_per_province(valid_quotes(spark, tables)))
     jdbc_sink.append_jdbc(
         result, url, target, props, column_types="province VARCHAR(1024), market_count BIGINT"
     )
@@ -536,7 +571,7 @@ def upsert_market_counts(spark: SparkSession, tables: str, table: str | None = N
     leaves the stored content unchanged.
     """
     target = table or table_sink.fresh_table_path(spark, "market_counts")
-    result = markets_per_province(spark, tables)
+    result = cut_lineage(markets.markets_per_province(valid_quotes(spark, tables)))
     for _ in range(runs):
         table_sink.upsert(spark, result, target, ["province"])
     return table_sink.read_latest(spark, target, MARKET_COUNT_SCHEMA)
@@ -549,10 +584,10 @@ def export_quotes_by_province(spark: SparkSession, tables: str, out: str | None
     return table_sink.read_partitioned_latest(spark, target, quote_source.QUOTE_SCHEMA, "province")
 
 
-def market_count_report_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Write one report sentence per province as text and return the lines read back."""
+def market_count_report_lines(spark: SparkSession, tables: str, out: str | None = None, template: str = markets.DEFAULT_REPORT_TEMPLATE) -> DataFrame:
+    """Write one report sentence per province as text, by the template, and return the lines read back."""
     target = out or table_sink.fresh_table_path(spark, "market_count_report")
-    lines = markets.market_count_report_lines(valid_quotes(spark, tables))
+    lines = markets.market_count_report_lines(valid_quotes(spark, tables), template)
     path = f"{target.rstrip('/')}/{table_sink.SNAPSHOT_COLUMN}={table_sink.new_snapshot_id()}"
     lines.write.mode("errorifexists").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -598,7 +633,7 @@ def repair_rejected_lines(spark: SparkSession, tables: str, table: str | None =
 
 def reconcile_feeds(spark: SparkSession, tables: str) -> DataFrame:
     """Quotes and mean prices of both feeds, market by market and day by day."""
-    return repair.reconcile_feeds(valid_quotes(spark, tables), parse_quotes_tab(spark, tables))
+    return repair.reconcile_feeds(valid_quotes(spark, tables), valid_tab_quotes(spark, tables))
 
 
 def publish_result_tables(
@@ -640,3 +675,79 @@ def publish_result_tables(
         count = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_table"), "row_count")
         counts = count if counts is None else counts.unionByName(count)
     return counts
+
+
+# --- movements, choices and corrections -------------------------------------------
+
+
+def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What the weekly forecast would have said about each past week, next to the last known price."""
+    return series.forecast_backtest(valid_quotes(spark, tables))
+
+
+def complete_daily_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """A price per province, product and calendar day, gaps filled from the days around them."""
+    return movements.complete_daily_prices(valid_quotes(spark, tables))
+
+
+def price_change_points(spark: SparkSession, tables: str, penalty: float = 5.0) -> DataFrame:
+    """Dates on which a product's price in a province moves to a new level and stays there."""
+    return movements.price_change_points(valid_quotes(spark, tables), penalty)
+
+
+def province_price_leads(spark: SparkSession, tables: str, max_lag: int = 14, min_pairs: int = 30) -> DataFrame:
+    """Provinces whose price changes come some days before those of another."""
+    return movements.province_price_leads(valid_quotes(spark, tables), max_lag, min_pairs)
+
+
+def market_outages(spark: SparkSession, tables: str, min_days: int = 7) -> DataFrame:
+    """Runs of days on which markets of a province were silent together."""
+    return movements.market_outages(valid_quotes(spark, tables), min_days)
+
+
+def markets_for_shopping_list(spark: SparkSession, tables: str, products: Sequence[str] | None = None) -> DataFrame:
+    """A few markets that together offer every listed product, and what to buy at each."""
+    return choices.markets_for_shopping_list(valid_quotes(spark, tables), products)
+
+
+def products_quoted_together(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of products often quoted at the same market on the same day."""
+    return choices.products_quoted_together(valid_quotes(spark, tables), min_share)
+
+
+def unbeaten_markets(spark: SparkSession, tables: str, lateness_days: int = 2) -> DataFrame:
+    """Markets that no other beats on variety, price level and punctuality together."""
+    return choices.unbeaten_markets(valid_quotes(spark, tables), lateness_days)
+
+
+def _written(rows: DataFrame, name: str, table: str | None) -> DataFrame:
+    """Write ``rows`` as a new snapshot of a table and return them read back."""
+    target = table or table_sink.fresh_table_path(rows.sparkSession, name)
+    table_sink.write_snapshot(rows, target)
+    return table_sink.read_latest(rows.sparkSession, target, rows.schema)
+
+
+def correct_unit_errors(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Write all priced quotes with unit errors corrected to a table of their own and return them."""
+    return _written(corrections.correct_unit_errors(valid_quotes(spark, tables)), "corrected_quotes", table)
+
+
+def misspelt_market_names(spark: SparkSession, tables: str, max_edits: int = 2) -> DataFrame:
+    """Quoted markets that the register lacks, with registered names almost alike."""
+    return corrections.misspelt_market_names(valid_quotes(spark, tables), market_directory(spark, tables), max_edits)
+
+
+def master_quotes(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Write both feeds and the repaired lines as one table of distinct quotes and return it."""
+    entries = province_entries(spark, tables)
+    repaired = repair.repair_rejected_lines(quote_lines(spark, tables), entries)
+    merged = corrections.master_quotes(valid_quotes(spark, tables), repaired, valid_tab_quotes(spark, tables), entries)
+    return _written(merged, "master_quotes", table)
+
+
+def range_figures_from_daily_summaries(
+    spark: SparkSession, tables: str, first_date: date | None = None, last_date: date | None = None, table: str | None = None
+) -> DataFrame:
+    """Store a summary per quote date and product, and answer a range of dates from the stored summaries alone."""
+    stored = _written(summaries.daily_summaries(valid_quotes(spark, tables)), "daily_summaries", table)
+    return summaries.range_figures(stored, first_date, last_date)

@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.functions.values import decimal_mean, exact_mean, round_half_up_ratio
+from quotelens.functions.values import exact_mean, mean_order, round_half_up_ratio
 from quotelens.operators.quantiles import exact_median, nearest_rank_quantiles, value_weights, weighted_median
 from quotelens.operators.ranking import ranked_top_k, top_k
 from quotelens.session import cut_lineage
@@ -131,7 +131,7 @@ def approx_median_price_per_product(quotes: DataFrame, accuracy: int = 10000) ->
 def cheapest_province_per_product(quotes: DataFrame) -> DataFrame:
     """For each product, the province with the lowest mean price (ties by province name)."""
     means = _priced(quotes).groupBy("product", "province").agg(
-        decimal_mean("price").alias("_exact"), exact_mean("price").alias("mean_price")
+        mean_order("price").alias("_exact"), exact_mean("price").alias("mean_price")
     )
     best = means.groupBy("product").agg(
         F.min(F.struct("_exact", "province", "mean_price")).alias("_best"),
@@ -345,7 +345,7 @@ def product_price_rank_in_province(quotes: DataFrame) -> DataFrame:
     product catalogue.
     """
     means = _priced(quotes).groupBy("province", "product").agg(
-        decimal_mean("price").alias("_exact"), exact_mean("price").alias("mean_price")
+        mean_order("price").alias("_exact"), exact_mean("price").alias("mean_price")
     )
     order = Window.partitionBy("province").orderBy(F.desc("_exact"))
     return means.select(
@@ -450,54 +450,48 @@ PRICE_OUTLIERS_MAD_SQL = with_quotes(
 def sigma_clipped_mean_price(quotes: DataFrame, c: float = 3.0) -> DataFrame:
     """Per product, the mean after repeatedly removing prices beyond ``c`` standard deviations.
 
-    Works on (product, price, copies), so each round touches distinct prices,
-    not quotes. A round is one partial aggregate per product (count, sum and
-    sum of squares from exact decimals) and a join of the kept prices with
-    those per-product statistics, keeping ``|p - mean| <= c * sd``; the kept
-    set is checkpointed. Rounds stop when no price is removed; equal prices all stay, whatever
-    rounding does to their mean. A product's
-    ``rounds`` counts the rounds in which its kept count shrank, read from the
-    small per-round statistics at the end.
+    Works on (product, price, copies), so a round touches distinct prices, not quotes. A round takes each product's
+    mean, then the squared distances from it, which stay exact enough for prices that lie close together, and keeps
+    ``|p - mean| <= c * sd``. Products from which it removed nothing are finished; only the others are written for
+    the next round. Equal prices all stay, whatever rounding does to their mean.
     """
-    priced = _priced(quotes)
-    kept = cut_lineage(priced.groupBy("product", "price").agg(F.count(F.lit(1)).alias("_w")))
-    total = kept.agg(F.sum("_w")).collect()[0][0] or 0
-    history = []
-    for step in count():
-        stats = kept.groupBy("product").agg(
+    active = _priced(quotes).groupBy("product", "price").agg(F.count(F.lit(1)).alias("_w"), F.lit(None).cast("long").alias("_orig"))
+    finished = []
+    for rounds in count():
+        means = active.groupBy("product").agg(
             F.sum("_w").alias("_n"),
-            F.sum(F.col("price") * F.col("_w")).alias("_s1"),
-            F.sum(F.col("price") * F.col("price") * F.col("_w")).alias("_s2"),
+            F.sum(F.col("price") * F.col("_w")).alias("_s"),
             (F.min("price") == F.max("price")).alias("_equal"),
         )
-        mean = F.col("_s1").cast("double") / F.col("_n")
-        var = F.greatest(F.col("_s2").cast("double") / F.col("_n") - mean * mean, F.lit(0.0))
-        stats = stats.select("product", "_n", "_s1", mean.alias("_mean"), F.sqrt(var).alias("_sd"), "_equal")
-        history.append(stats.select("product", "_n", F.lit(step).alias("_step")))
-        deviation = F.abs(F.col("price").cast("double") - F.col("_mean"))
-        nxt = cut_lineage(
-            kept.join(stats.select("product", "_mean", "_sd", "_equal"), "product")
-            .where(F.col("_equal") | (deviation <= F.col("_sd") * F.lit(c)))
-            .select("product", "price", "_w")
+        distance = F.abs(F.col("price").cast("double") - F.col("_s").cast("double") / F.col("_n"))
+        measured = active.join(means, "product").withColumn("_distance", distance)
+        spread = measured.groupBy("product").agg(F.sqrt(F.sum(F.col("_distance") * F.col("_distance") * F.col("_w")) / F.max("_n")).alias("_sd"))
+        judged = cut_lineage(
+            measured.join(spread, "product").select(
+                "product",
+                "price",
+                "_w",
+                F.coalesce("_orig", "_n").alias("_orig"),
+                "_n",
+                "_s",
+                (F.col("_equal") | (F.col("_distance") <= F.col("_sd") * F.lit(c))).alias("_kept"),
+            )
         )
-        remaining = nxt.agg(F.sum("_w")).collect()[0][0] or 0
-        if remaining == total:
+        products = judged.groupBy("product").agg(F.bool_and("_kept").alias("_done"), *(F.max(x).alias(x) for x in ("_orig", "_n", "_s")))
+        finished.append(products.where("_done").withColumn("rounds", F.lit(rounds)))
+        if judged.where(~F.col("_kept")).isEmpty():
             break
-        kept, total = nxt, remaining
-    counts = history[0]
-    for part in history[1:]:
-        counts = counts.unionByName(part)
-    shrank = F.col("_n") < F.lag("_n").over(Window.partitionBy("product").orderBy("_step"))
-    tally = counts.withColumn("_shrank", shrank).groupBy("product").agg(
-        F.count_if("_shrank").alias("rounds"), F.max_by("_n", "_step").alias("kept_count"), F.max("_n").alias("_orig")
-    )
-    sums = kept.groupBy("product").agg(F.sum(F.col("price") * F.col("_w")).alias("_s"))
-    return tally.join(sums, "product").select(
+        open_products = products.where(~F.col("_done")).select("product")
+        active = judged.where("_kept").join(open_products, "product", "left_semi").select("product", "price", "_w", "_orig")
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out.select(
         "product",
-        F.col("kept_count").cast("long").alias("kept_count"),
-        (F.col("_orig") - F.col("kept_count")).cast("long").alias("removed_count"),
-        F.col("rounds").cast("int").alias("rounds"),
-        (F.col("_s").cast("double") / F.col("kept_count")).alias("clipped_mean"),
+        F.col("_n").cast("long").alias("kept_count"),
+        (F.col("_orig") - F.col("_n")).cast("long").alias("removed_count"),
+        "rounds",
+        (F.col("_s").cast("double") / F.col("_n")).alias("clipped_mean"),
     )
 
 

@@ -210,7 +210,8 @@ def heavy_hitter_products(quotes: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _estimated_distinct(column: str, log2_registers: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(log2_registers))).cast("double")
+    # A sketch passes over empty texts; the character before each name makes an empty one count.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column), F.lit(log2_registers))).cast("double")
 
 
 def approx_markets_per_province(quotes: DataFrame, log2_registers: int = 16) -> DataFrame:

@@ -8,7 +8,7 @@ never the quotes themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.values import exact_mean
@@ -137,56 +137,95 @@ LATE_QUOTE_REPORT_SQL = with_quotes(
 )
 
 
-def next_week_price_forecast(quotes: DataFrame, half_life_days: int = 14, horizon_days: int = 7) -> DataFrame:
+HALF_LIFE_DAYS = 28
+
+
+def _recency(date: Column, half_life_days: int) -> Column:
+    """A quote's weight in the forecast: it doubles every ``half_life_days``; only ratios between weights matter."""
+    return F.pow(F.lit(2.0), F.datediff(date, F.lit("2020-01-01").cast("date")) / half_life_days)
+
+
+def next_week_price_forecast(quotes: DataFrame, half_life_days: int = HALF_LIFE_DAYS, horizon_days: int = 7) -> DataFrame:
     """Forecast the mean price per (province, product) for the ``horizon_days`` days after the feed's last day.
 
-    A least-squares line through all daily means of a series, whose weights halve every ``half_life_days`` days,
-    is read at the middle of the forecast days. All series share those days, however old their last quote is. The
-    forecast stays between half the lowest and twice the highest daily mean and is never negative. A series with
-    one quoted day keeps its mean. Quotes dated after they landed are typing errors and take no part.
+    The forecast is the mean of all prices of a series, where a quote weighs half as much as one ``half_life_days``
+    days younger. Extending a trend line instead did worse than repeating the last known price: single prices scatter
+    far more than their level moves within a week. :func:`forecast_backtest` measures the method. The feed ends with
+    the last date that a quote had when it landed; quotes dated later are typing errors and take no part.
     """
-    possible = quotes.where(F.col("landed_at").isNull() | (F.col("quote_date") <= F.to_date("landed_at")))
-    daily = cut_lineage(daily_means(possible)).select(
-        "province",
-        "product",
-        F.unix_date("quote_date").alias("_day"),
-        (F.col("_sum").cast("double") / F.col("_count")).alias("_y"),
+    dated = _dated_prices(quotes)
+    possible = F.when(F.col("landed_at").isNull() | (F.col("quote_date") <= F.to_date("landed_at")), F.col("quote_date"))
+    weight = _recency(F.col("quote_date"), half_life_days)
+    daily = cut_lineage(
+        dated.groupBy("province", "product", "quote_date").agg(
+            F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_count"), F.first(weight).alias("_weight"), F.max(possible).alias("_possible")
+        )
     )
-    feed_end = daily.select(F.max("_day")).scalar()
-    x = (F.col("_day") - F.col("_end")).cast("double")
-    w = F.pow(F.lit(0.5), -x / half_life_days)
-    fit = daily.withColumn("_end", feed_end).groupBy("province", "product", "_end").agg(
-        F.max("_day").alias("_last"),
+    feed_end = daily.select(F.max("_possible")).scalar()
+    series = daily.withColumn("_end", feed_end).where("quote_date <= _end").groupBy("province", "product", "_end").agg(
+        F.max("quote_date").alias("last_quote_date"),
         F.count(F.lit(1)).alias("history_days_used"),
-        F.sum(w).alias("_sw"),
-        F.sum(w * x).alias("_sx"),
-        F.sum(w * F.col("_y")).alias("_sy"),
-        F.sum(w * x * F.col("_y")).alias("_sxy"),
-        F.sum(w * x * x).alias("_sxx"),
-        F.min("_y").alias("_lowest"),
-        F.max("_y").alias("_highest"),
-        F.max_by("_y", "_day").alias("last_mean"),
+        F.max_by(F.col("_sum").cast("double") / F.col("_count"), "quote_date").alias("last_mean"),
+        (F.sum(F.col("_weight") * F.col("_sum").cast("double")) / F.sum(F.col("_weight") * F.col("_count"))).alias("forecast_mean_price"),
     )
-    slope = F.when(
-        F.col("history_days_used") > 1,
-        (F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy"))
-        / (F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")),
-    ).otherwise(F.lit(0.0))
-    line = (F.col("_sy") - slope * F.col("_sx")) / F.col("_sw") + slope * F.lit((horizon_days + 1) / 2.0)
-    bounded = F.greatest(F.least(line, 2 * F.col("_highest")), F.col("_lowest") / 2, F.lit(0.0))
-    return fit.select(
+    return series.select(
         "province",
         "product",
-        F.date_from_unix_date("_last").alias("last_quote_date"),
-        F.date_from_unix_date(F.col("_end") + 1).alias("forecast_start"),
-        F.date_from_unix_date(F.col("_end") + horizon_days).alias("forecast_end"),
+        "last_quote_date",
+        F.date_add("_end", 1).alias("forecast_start"),
+        F.date_add("_end", horizon_days).alias("forecast_end"),
         "history_days_used",
         "last_mean",
-        slope.alias("daily_trend"),
-        bounded.alias("forecast_mean_price"),
+        "forecast_mean_price",
     )
 
 
+def forecast_backtest(quotes: DataFrame, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
+    """What :func:`next_week_price_forecast` would have said about each past week, next to the last known price.
+
+    Only quotes both dated and landed before a week's Monday count for it. They are added up once per series, week
+    and the Monday from which they are known; running sums over those Mondays then give every week's forecast, so the
+    feed is read once however many weeks there are.
+    """
+    series = ["province", "product"]
+    week = F.trunc("quote_date", "week")
+    # The first Monday after both the quote's date and its arrival.
+    known_from = F.date_add(F.trunc(F.greatest("quote_date", F.to_date("landed_at")), "week"), 7)
+    weight = _recency(F.col("quote_date"), half_life_days)
+    sums = cut_lineage(
+        _dated_prices(quotes)
+        .groupBy(*series, week.alias("week_start"), known_from.alias("known_from"))
+        .agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_count"), F.sum(weight).alias("_w"), F.sum(weight * F.col("price").cast("double")).alias("_wp"))
+    )
+    # Late quotes of a week change its mean from the Monday on which they are known.
+    so_far = Window.partitionBy(*series, "week_start").orderBy("known_from")
+    means = F.sum("_sum").over(so_far).cast("double") / F.sum("_count").over(so_far)
+    known = sums.select(*series, F.col("known_from").alias("_at"), F.struct("week_start", F.col("known_from").alias("_at"), means.alias("mean")).alias("_last"), "_w", "_wp")
+    actual = sums.groupBy(*series, F.col("week_start").alias("_at")).agg((F.sum("_sum").cast("double") / F.sum("_count")).alias("actual_mean"))
+    up_to_now = Window.partitionBy(*series).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = known.unionByName(actual, allowMissingColumns=True)
+    told = both.select(
+        *series,
+        F.col("_at").alias("week_start"),
+        "actual_mean",
+        F.max("_last").over(up_to_now).alias("_last"),
+        (F.sum("_wp").over(up_to_now) / F.sum("_w").over(up_to_now)).alias("forecast"),
+    )
+    return told.where("actual_mean IS NOT NULL AND _last IS NOT NULL").select(*series, "week_start", "actual_mean", F.col("_last.mean").alias("last_mean"), "forecast")
+
+
+FORECAST_BACKTEST_SQL = with_quotes(
+    ", q AS (SELECT *, CAST(date_trunc('week', quote_date) AS DATE) AS week FROM quotes WHERE price IS NOT NULL AND quote_date IS NOT NULL), "
+    "a AS (SELECT province, product, week AS week_start, CAST(sum(price) AS DOUBLE) / count(*) AS actual_mean FROM q GROUP BY ALL), "
+    "k AS (SELECT a.*, q.week, q.price, power(2.0, (q.quote_date - DATE '2020-01-01') / 28.0) AS w FROM a JOIN q "
+    "ON q.province = a.province AND q.product = a.product AND q.quote_date < a.week_start AND q.landed_at < a.week_start), "
+    "m AS (SELECT province, product, week_start, week, CAST(sum(price) AS DOUBLE) / count(*) AS mean FROM k GROUP BY ALL) "
+    "SELECT province, product, week_start, any_value(actual_mean) AS actual_mean, any_value(last_mean) AS last_mean, "
+    "sum(w * CAST(price AS DOUBLE)) / sum(w) AS forecast FROM k JOIN (SELECT province, product, week_start, arg_max(mean, week) AS last_mean "
+    "FROM m GROUP BY ALL) USING (province, product, week_start) GROUP BY province, product, week_start"
+)
+
+
 def product_price_trend(quotes: DataFrame) -> DataFrame:
     """Slope of the least-squares line of price against quote date, in yuan per day, per (province, product).
 

@@ -8,11 +8,11 @@ from decimal import Decimal
 
 import duckdb
 
-from quotelens.plans import assortment, feed, markets, prices, products, register, repair, series
+from quotelens.plans import assortment, choices, corrections, feed, markets, movements, prices, products, register, repair, series
 from quotelens.sources import quotes
 
 TABLES = ("quote_lines", "tab_quote_lines", "province_list", "market_directory")
-MODULES = (quotes, feed, markets, products, prices, series, register, assortment, repair)
+MODULES = (quotes, feed, markets, products, prices, series, register, assortment, repair, movements, choices, corrections)
 # Jobs whose SQL is named for what it computes rather than for the job.
 SQL_FOR = {
     "parse_quotes": quotes.VALID_QUOTES_SQL,

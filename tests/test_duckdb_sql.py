@@ -30,7 +30,8 @@ JOBS = [
     "upsert_market_counts", "export_quotes_by_province", "market_count_report_lines", "similar_markets_top5", "clean_feed", "product_price_quartiles", "market_product_components",
     "clean_tab_feed", "price_runs_per_product", "product_price_trend", "weekly_price_index",
     "feed_arrival_lag_by_file", "province_name_variants", "quotes_with_register_state",
-    "repair_rejected_lines", "reconcile_feeds",
+    "repair_rejected_lines", "reconcile_feeds", "forecast_backtest", "complete_daily_prices", "province_price_leads",
+    "market_outages", "unbeaten_markets", "correct_unit_errors", "master_quotes",
 ]
 
 

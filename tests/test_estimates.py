@@ -63,17 +63,13 @@ def test_sampling_everything_gives_the_exact_means(spark):
     assert (r.sample_count, r.mean_price_estimate) == (4, 3.75)
 
 
-def test_forecast_follows_a_straight_line(spark):
-    # A made-up price series rising by 0.1 a day for 20 days.
-    start = dt.date(2026, 3, 1)
-    rows = [
-        (i, "菜", Decimal("2.00") + Decimal("0.10") * i, "f", "m", "山东", "c", start + dt.timedelta(days=i), None)
-        for i in range(20)
-    ]
+def test_forecast_weighs_young_prices_most(spark):
+    # A made-up series: 2 yuan, and 28 days later, when that counts half, two quotes at 5 yuan.
+    old, new = dt.date(2026, 3, 1), dt.date(2026, 3, 29)
+    rows = [(i, "菜", Decimal(p), "f", "m", "山东", "c", day, None) for i, (p, day) in enumerate([("2", old), ("5", new), ("5", new)])]
     r = series.next_week_price_forecast(spark.createDataFrame(rows, QUOTE_SCHEMA)).collect()[0]
-    assert r.daily_trend == pytest.approx(0.1)
-    assert r.last_quote_date == start + dt.timedelta(days=19)
-    assert r.forecast_mean_price == pytest.approx(3.9 + 0.1 * 4)
+    assert r.forecast_mean_price == pytest.approx((0.5 * 2 + 2 * 5) / 2.5)
+    assert (r.last_quote_date, r.forecast_start, r.last_mean) == (new, dt.date(2026, 3, 30), 5)
 
 
 def _clip(values, c=3.0):
@@ -100,27 +96,25 @@ def test_sigma_clipping_matches_plain_python_on_tables(spark, tables):
         assert r.clipped_mean == pytest.approx(sum(kept) / len(kept), rel=1e-9)
 
 
-def test_forecast_matches_numpy_least_squares(spark, data_dir):
-    import numpy as np
-
+def test_forecast_matches_plain_python(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
-    quotes = jobs.valid_quotes(spark, tables).where("price IS NOT NULL AND quote_date IS NOT NULL")
-    quotes = quotes.where("quote_date <= to_date(landed_at)")
-    daily = {}
-    for r in quotes.groupBy("province", "product", "quote_date").agg({"price": "avg"}).collect():
-        daily.setdefault((r.province, r.product), []).append((r.quote_date.toordinal(), float(r[3])))
-    feed_end = max(d for points in daily.values() for d, _ in points)
+    quotes = jobs.valid_quotes(spark, tables).where("price IS NOT NULL AND quote_date IS NOT NULL").collect()
+    feed_end = max(q.quote_date for q in quotes if q.quote_date <= q.landed_at.date())
+    sums = {}
+    for q in quotes:
+        if q.quote_date <= feed_end:
+            weight = 0.5 ** ((feed_end - q.quote_date).days / 28)
+            total, prices = sums.get((q.province, q.product), (0.0, 0.0))
+            sums[q.province, q.product] = total + weight, prices + weight * float(q.price)
     rows = jobs.next_week_price_forecast(spark, tables).collect()
-    assert {r.forecast_start.toordinal() for r in rows} == {feed_end + 1}
-    got = {(r.province, r.product): r for r in rows}
-    assert set(got) == set(daily)
-    for key, points in daily.items():
-        x = np.array([d - feed_end for d, _ in points], dtype=float)
-        y = np.array([price for _, price in points])
-        # polyfit squares its weights.
-        slope, intercept = np.polyfit(x, y, 1, w=0.5 ** (-x / 28)) if len(x) > 1 else (0.0, y[0])
-        expected = max(min(intercept + slope * 4.0, 2 * y.max()), y.min() / 2, 0.0)
-        assert got[key].forecast_mean_price == pytest.approx(expected, rel=1e-6, abs=1e-6), key
+    assert {r.forecast_start for r in rows} == {feed_end + dt.timedelta(days=1)}
+    assert {(r.province, r.product): r.forecast_mean_price for r in rows} == pytest.approx({k: p / w for k, (w, p) in sums.items()})
+
+
+def test_forecast_beats_the_last_known_price(spark, data_dir):
+    past = jobs.forecast_backtest(spark, os.path.join(data_dir, "sf0.01"))
+    forecast, last = past.selectExpr("sum(abs(forecast - actual_mean))", "sum(abs(last_mean - actual_mean))").first()
+    assert forecast < 0.9 * last
 
 
 def test_anomaly_model_scores_every_priced_quote(spark, tables):
