@@ -30,15 +30,43 @@ def job_names() -> list[str]:
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "tables"] and name not in READERS:
+        if fn.__module__ == jobs.__name__ and params[:2] in (["spark", "tables"], ["spark", "quote_files"]) and name not in READERS:
             names.append(name)
     return sorted(names)
 
 
+def _value(job: str, name: str, text: str) -> object:
+    """A job's parameter from the command line: whole numbers, numbers, lists separated by commas, or text."""
+    accepted = inspect.signature(getattr(jobs, job)).parameters
+    if name not in accepted or name in ("spark", "tables", "quote_files"):
+        raise SystemExit(f"{job} has no parameter {name}")
+    kind = str(accepted[name].annotation)
+    if kind.startswith("Sequence"):
+        return text.split(",")
+    return int(text) if kind.startswith("int") else float(text) if kind.startswith("float") else text
+
+
+def parameters_of(job: str, settings: list[str]) -> dict[str, object]:
+    """Keyword arguments of a job from ``name=value`` settings.
+
+    Jobs that run several analyses take ``analysis.name=value``, for example ``top_markets_per_province.k=5``.
+    """
+    found: dict[str, object] = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        analysis, _, own = name.rpartition(".")
+        if analysis:
+            found.setdefault("parameters", {}).setdefault(analysis, {})[own] = _value(analysis, own, text)
+        else:
+            found[name] = _value(job, name, text)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quotelens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("--tables", required=True, help="folder holding the input tables as Parquet")
+    parser.add_argument("--tables", required=True, help="folder holding the input tables as Parquet, or the text files of jobs that read these")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as k=5 or provinces=山东,山西; may be repeated")
     parser.add_argument("--show", type=int, default=20, help="rows to show when nothing is written")
     parser.add_argument("--report", nargs="?", const=DEFAULT_REPORT_TEMPLATE, help="print one sentence per row")
     parser.add_argument("--out", help="write the result as a new snapshot of this Parquet table")
@@ -49,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"quotelens-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = getattr(jobs, args.job)(spark, args.tables, **parameters_of(args.job, args.set))
     wrote = False
     if args.out:
         snapshot = table_sink.write_snapshot(result, args.out)

@@ -25,6 +25,7 @@ from quotelens.sinks import jdbc as jdbc_sink
 from quotelens.sinks import tables as table_sink
 from quotelens.sources import provinces as province_source
 from quotelens.sources import quotes as quote_source
+from quotelens.sources import text_files
 
 
 # Session setting with the path of a cleaned quotes table for all jobs to read instead of the feed's lines.
@@ -66,12 +67,12 @@ def valid_quotes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _appended(rows: DataFrame, name: str, table: str | None, *columns: str) -> DataFrame:
-    """Append ``columns`` of ``rows`` to the result table and return all of ``rows``, computed once.
+    """Append ``columns`` of ``rows``, or those of :data:`RESULT_COLUMNS`, to a table; return all of ``rows``, computed once.
 
     Sorted rows, of which there are few, go into one file in their order.
     """
     result = cut_lineage(rows)
-    table_sink.append(result.select(*columns), table or table_sink.fresh_table_path(rows.sparkSession, name))
+    table_sink.append(result.select(*(columns or RESULT_COLUMNS[name])), table or table_sink.fresh_table_path(rows.sparkSession, name))
     return result
 
 
@@ -165,7 +166,7 @@ def distinct_quotes(spark: SparkSession, tables: str) -> DataFrame:
 
 def provinces_without_markets(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """List entries with no valid quote; appended to a result table."""
-    return _appended(feed.provinces_without_markets(valid_quotes(spark, tables), province_entries(spark, tables)), "provinces_without_markets", table, "province")
+    return _appended(feed.provinces_without_markets(valid_quotes(spark, tables), province_entries(spark, tables)), "provinces_without_markets", table)
 
 
 def quoted_provinces_not_listed(spark: SparkSession, tables: str) -> DataFrame:
@@ -205,21 +206,21 @@ def quotes_per_market(spark: SparkSession, tables: str) -> DataFrame:
 
 def markets_selling_product(spark: SparkSession, tables: str, product: str = "樱桃", table: str | None = None) -> DataFrame:
     """Where a product is quoted; appended to a result table."""
-    return _appended(markets.markets_selling_product(valid_quotes(spark, tables), product), "markets_selling_product", table, "province", "city", "market", "product")
+    return _appended(markets.markets_selling_product(valid_quotes(spark, tables), product), "markets_selling_product", table)
 
 
 def markets_selling_product_by_province(
     spark: SparkSession, tables: str, product: str = "土豆", provinces: Sequence[str] = ("山东", "山西"), table: str | None = None
 ) -> DataFrame:
     """Markets quoting a product in chosen provinces; appended to a result table."""
-    return _appended(markets.markets_selling_product_by_province(valid_quotes(spark, tables), product, provinces), "markets_selling_product_by_province", table, "province", "market_count")
+    return _appended(markets.markets_selling_product_by_province(valid_quotes(spark, tables), product, provinces), "markets_selling_product_by_province", table)
 
 
 def product_listing_share(
     spark: SparkSession, tables: str, province: str = "山东", product: str = "蛤蜊", table: str | None = None
 ) -> DataFrame:
     """Markets selling a product over the province's distinct market-product listings; appended to a result table."""
-    share = _appended(markets.product_listing_share(valid_quotes(spark, tables), province, product), "product_listing_share", table, "listing_count", "market_count", "proportion")
+    share = _appended(markets.product_listing_share(valid_quotes(spark, tables), province, product), "product_listing_share", table)
     _print_lines(markets.report_lines(share, "{listing_count} {market_count} {proportion}"))
     return share
 
@@ -238,7 +239,7 @@ def product_share_all_provinces(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_markets_per_province(spark: SparkSession, tables: str, k: int = 3, table: str | None = None) -> DataFrame:
     """Each province's k markets with the most products; appended to a result table."""
-    return _appended(markets.top_markets_per_province(valid_quotes(spark, tables), k), "top_markets_per_province", table, "province", "market", "product_count")
+    return _appended(markets.top_markets_per_province(valid_quotes(spark, tables), k), "top_markets_per_province", table)
 
 
 def top_markets_per_province_with_ties(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
@@ -286,17 +287,17 @@ def daily_province_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def products_per_province(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Distinct products per province; appended to a result table."""
-    return _appended(products.products_per_province(valid_quotes(spark, tables)), "products_per_province", table, "province", "product_count")
+    return _appended(products.products_per_province(valid_quotes(spark, tables)), "products_per_province", table)
 
 
 def top_provinces_by_variety(spark: SparkSession, tables: str, k: int = 5, table: str | None = None) -> DataFrame:
     """The k provinces with the most products; appended to a result table."""
-    return _appended(products.top_provinces_by_variety(valid_quotes(spark, tables), k), "top_provinces_by_variety", table, "province")
+    return _appended(products.top_provinces_by_variety(valid_quotes(spark, tables), k), "top_provinces_by_variety", table)
 
 
 def common_products_of_top_provinces(spark: SparkSession, tables: str, k: int = 3, table: str | None = None) -> DataFrame:
     """Products quoted in all of the top-k provinces by variety; appended to a result table."""
-    return _appended(products.common_products_of_top_provinces(valid_quotes(spark, tables), k), "common_products_of_top_provinces", table, "product")
+    return _appended(products.common_products_of_top_provinces(valid_quotes(spark, tables), k), "common_products_of_top_provinces", table)
 
 
 def product_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -379,7 +380,7 @@ def dearest_market_per_product(spark: SparkSession, tables: str) -> DataFrame:
 
 def trimmed_price_over_n(spark: SparkSession, tables: str, province: str = "山西", table: str | None = None) -> DataFrame:
     """(sum - max - min) / n per product in a province; appended to a result table."""
-    return _appended(prices.trimmed_price_over_n(valid_quotes(spark, tables), province), "trimmed_price_over_n", table, "product", "avg_price")
+    return _appended(prices.trimmed_price_over_n(valid_quotes(spark, tables), province), "trimmed_price_over_n", table)
 
 
 def trimmed_mean_price(spark: SparkSession, tables: str, province: str = "山西", table: str | None = None) -> DataFrame:
@@ -393,7 +394,7 @@ def top_price_quotes(
     spark: SparkSession, tables: str, provinces: Sequence[str] = prices.NORTH_EAST, k: int = 10, table: str | None = None
 ) -> DataFrame:
     """The k dearest distinct (province, product, price) triples; appended to a result table."""
-    return _appended(prices.top_price_quotes(valid_quotes(spark, tables), provinces, k), "top_price_quotes", table, "province", "product", "price")
+    return _appended(prices.top_price_quotes(valid_quotes(spark, tables), provinces, k), "top_price_quotes", table)
 
 
 def top_products_by_max_price(
@@ -636,6 +637,29 @@ def reconcile_feeds(spark: SparkSession, tables: str) -> DataFrame:
     return repair.reconcile_feeds(valid_quotes(spark, tables), valid_tab_quotes(spark, tables))
 
 
+# Columns of each answer's result table; those left out of a table, such as ranks, are still returned.
+RESULT_COLUMNS = {
+    "markets_per_province": ("province", "market_count"),
+    "provinces_without_markets": ("province",),
+    "top_markets_per_province": ("province", "market", "product_count"),
+    "markets_selling_product_by_province": ("province", "market_count"),
+    "products_per_province": ("province", "product_count"),
+    "markets_selling_product": ("province", "city", "market", "product"),
+    "product_listing_share": ("listing_count", "market_count", "proportion"),
+    "trimmed_price_over_n": ("product", "avg_price"),
+    "common_products_of_top_provinces": ("product",),
+    "top_provinces_by_variety": ("province",),
+    "top_price_quotes": ("province", "product", "price"),
+}
+
+
+def standard_answers(quotes: DataFrame, entries: DataFrame, parameters: dict[str, dict[str, object]] | None = None) -> dict[str, DataFrame]:
+    """The eleven standard analyses by name; ``parameters`` maps a name to keyword arguments (provinces, product, k)."""
+    analyses = {name: getattr(module, name) for name in RESULT_COLUMNS for module in (markets, products, prices) if hasattr(module, name)}
+    answers = {name: analysis(quotes, **(parameters or {}).get(name, {})) for name, analysis in analyses.items()}
+    return answers | {"provinces_without_markets": feed.provinces_without_markets(quotes, entries)}
+
+
 def publish_result_tables(
     spark: SparkSession,
     tables: str,
@@ -646,37 +670,56 @@ def publish_result_tables(
     """Append the answers of eleven standard analyses to their result tables; return each table's row count.
 
     The analyses read the cleaned quotes table ``quotes_table``, which is written first when none is given. Result
-    tables are Parquet folders below ``results``. ``parameters`` maps an analysis to its keyword arguments
-    (provinces, product, k). A second run into the same folder appends its rows again.
+    tables are Parquet folders below ``results``. A second run into the same folder appends its rows again.
     """
     cleaned = quote_source.read_quotes(spark, quotes_table) if quotes_table else clean_feed(spark, tables)
     target = results or table_sink.fresh_table_path(spark, "results")
-    chosen = parameters or {}
-
-    def answer(analysis, *columns: str) -> DataFrame:
-        return analysis(cleaned, **chosen.get(analysis.__name__, {})).select(*columns)
-
-    answers = {
-        "markets_per_province": answer(markets.markets_per_province, "*"),
-        "provinces_without_markets": feed.provinces_without_markets(cleaned, province_entries(spark, tables)),
-        "top_markets_per_province": answer(markets.top_markets_per_province, "province", "market", "product_count"),
-        "markets_selling_product_by_province": answer(markets.markets_selling_product_by_province, "province", "market_count"),
-        "products_per_province": answer(products.products_per_province, "province", "product_count"),
-        "markets_selling_product": answer(markets.markets_selling_product, "province", "city", "market", "product"),
-        "product_listing_share": answer(markets.product_listing_share, "listing_count", "market_count", "proportion"),
-        "trimmed_price_over_n": answer(prices.trimmed_price_over_n, "product", "avg_price"),
-        "common_products_of_top_provinces": answer(products.common_products_of_top_provinces, "product"),
-        "top_provinces_by_variety": answer(products.top_provinces_by_variety, "province"),
-        "top_price_quotes": answer(prices.top_price_quotes, "province", "product", "price"),
-    }
     counts = None
-    for name, rows in answers.items():
-        stored = table_sink.append(rows, f"{target.rstrip('/')}/{name}")
+    for name, rows in standard_answers(cleaned, province_entries(spark, tables), parameters).items():
+        stored = table_sink.append(rows.select(*RESULT_COLUMNS[name]), f"{target.rstrip('/')}/{name}")
         count = stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result_table"), "row_count")
         counts = count if counts is None else counts.unionByName(count)
     return counts
 
 
+# --- text files -------------------------------------------------------------------
+
+ANSWERS_SCHEMA = (
+    "query string, province string, city string, market string, product string, market_count long, product_count long, "
+    "listing_count long, rank long, proportion double, avg_price double, price double"
+)
+
+
+def import_text_files(spark: SparkSession, quote_files: str, quotes_table: str | None = None, quarantine_table: str | None = None) -> DataFrame:
+    """Write the typed quotes of all text files below a folder, and the rejected lines; return the quotes."""
+    quotes_out = quotes_table or table_sink.fresh_table_path(spark, "quotes")
+    return text_files.import_text_files(spark, quote_files, quotes_out, quarantine_table or table_sink.fresh_table_path(spark, "quarantine"))
+
+
+def answers_from_text_files(
+    spark: SparkSession,
+    quote_files: str,
+    province_file: str,
+    results: str | None = None,
+    parameters: dict[str, dict[str, object]] | None = None,
+) -> DataFrame:
+    """Answer the eleven standard questions from delivered text files alone.
+
+    Each answer is appended to its own table below ``results``, and the markets of each province are printed as
+    sentences. Returns all rows, with the question's name in ``query``; columns that an answer lacks are null.
+    """
+    quotes = import_text_files(spark, quote_files)
+    entries = province_source.read_province_list(province_source.read_province_file(spark, province_file))
+    target = results or table_sink.fresh_table_path(spark, "results")
+    rows = spark.createDataFrame([], ANSWERS_SCHEMA)
+    for name, answer in standard_answers(quotes, entries, parameters).items():
+        answer = _appended(answer, name, f"{target.rstrip('/')}/{name}")
+        if name == "markets_per_province":
+            _print_lines(markets.report_lines(answer))
+        rows = rows.unionByName(answer.withColumn("query", F.lit(name)), allowMissingColumns=True)
+    return rows
+
+
 # --- movements, choices and corrections -------------------------------------------
 
 
