@@ -117,7 +117,7 @@ def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = F
     prefix for exactly that threshold, which finds every market that can
     rank in its top k.
     """
-    sets = market_assortments(quotes)
+    sets = cut_lineage(market_assortments(quotes))
     freq = sets.groupBy("product").agg(F.count(F.lit(1)).alias("_df"))
     sizes = sets.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("_size"))
     rare_first = Window.partitionBy(*MARKET).orderBy("_df", "product")

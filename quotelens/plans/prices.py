@@ -410,7 +410,7 @@ def price_outliers_mad(quotes: DataFrame, threshold: float = 5.0) -> DataFrame:
     products with MAD 0 give no rows.
     """
     priced = _priced(quotes)
-    weights = value_weights(priced, ["product"], "price")
+    weights = cut_lineage(value_weights(priced, ["product"], "price"))
     medians = weighted_median(weights, ["product"], "price", "_w", "_median", "_n", as_double=False)
     deviations = (
         weights.join(medians.select("product", "_median"), "product")

@@ -94,7 +94,7 @@ def products_in_all_listed_provinces(quotes: DataFrame, entries: DataFrame) -> D
     gives an empty result.
     """
     listed = entries.select("province").distinct()
-    pairs = quotes.select("province", "product").distinct().join(listed, "province", "left_semi")
+    pairs = cut_lineage(quotes.select("province", "product").distinct().join(listed, "province", "left_semi"))
     needed = pairs.select(F.countDistinct("province")).scalar()
     per_product = pairs.groupBy("product").agg(F.count(F.lit(1)).alias("_seen"))
     return per_product.where(F.col("_seen") == needed).select("product")

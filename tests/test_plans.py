@@ -78,6 +78,11 @@ def test_top_k_broadcast_is_bounded(spark, tables):
     assert "BroadcastExchange" in text and "TakeOrderedAndProject" in text
 
 
+@pytest.mark.parametrize("name, scans", [("price_outliers_mad", 1), ("products_in_all_listed_provinces", 0)])
+def test_statistics_are_kept_so_that_the_feed_is_not_read_again(spark, tables, name, scans):
+    assert plan(getattr(jobs, name)(spark, tables)).count("FileScan parquet") == scans
+
+
 def test_similarity_ranking_is_limited_per_task(spark, tables):
     df = jobs.similar_markets_top5(spark, tables)
     df.collect()
