@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,11 +111,37 @@ def test_language_model_base_and_gain(spark):
 
 
 def test_word_probabilities_add_up(spark):
-    """After any class, known words and the unseen word of each group share a probability of 1."""
-    train = spark.createDataFrame([(x,) for x in sentences(40, [f"{a}{b}" for a in "abcdef" for b in "xyz"])], "text string")
+    """After any class, all known words and the unseen words of every group share a probability of 1."""
+    words = [f"{a}{b}" for a in "abcdef" for b in "xyz"]
+    train = spark.createDataFrame([(x,) for x in [*sentences(40, words), *(f"rare{k} only{k} only{k}" for k in range(30))]], "text string")
     model = class_model.fit(train)
-    assert np.allclose((10**model.transitions).sum(axis=1), 1)
-    assert np.allclose(np.bincount(model.classes, 10**model.emissions), np.bincount(model.classes) > 0)
+    tokens = class_model.Reader()(pa.array([r.text for r in train.collect()]))
+    endings = dict(zip(tokens.hashes.view(np.int64).tolist(), tokens.endings.tolist()))
+    total = (10**model.chances)[:, model.words.ending_classes].sum(axis=1)  # each group keeps 1 for its unseen words
+    for r in model.rest.collect():  # what a rare word's count loses goes to the unseen words of its group
+        total += r["count"] * 10 ** model.chances[:, model.words.ending_classes[endings[r.word]] if r["class"] is None else r["class"]]
+    assert np.allclose(total, 1)
+
+
+def test_every_common_word_is_placed_by_its_contexts(spark):
+    """Two made-up languages whose words end alike; more words than the first step clusters one by one."""
+    words = [[f"{side}{k}end" for k in range(1200)] for side in "pq"]
+    train = spark.createDataFrame([(x,) for k in (0, 1) for x in sentences(1200, words[k], k)], "text string")
+    model = class_model.fit(train)
+    tokens = class_model.Reader()(pa.array([" ".join(side) for side in words]))
+    side = dict(zip(tokens.hashes.view(np.int64).tolist(), tokens.texts.tolist()))
+    classes = {}
+    for r in model.rest.where("word != 0").collect():
+        assert (r["class"] is not None) == (r["count"] >= class_model.MIN_COUNT)
+        classes.setdefault(r["class"], Counter())[side[r.word]] += 1
+    assert sum(max(n.values()) for n in classes.values()) > 0.95 * 2400
+
+
+def test_language_model_without_training_text(spark):
+    texts = spark.createDataFrame([(1, "some words"), (2, None)], "id long, text string")
+    found = class_model.score(texts, class_model.fit(texts.where("false"))).collect()
+    assert sorted((r.id, r.n_tokens, r.n_known) for r in found) == [(1, 3, 0), (2, 1, 0)]
+    assert all(math.isfinite(r.score) and r.score < 0 for r in found)
 
 
 def test_unseen_words_score_no_higher_than_words_seen_once(spark):
