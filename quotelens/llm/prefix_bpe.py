@@ -89,6 +89,8 @@ class PrefixEncoder:
             self.pairs.clear()
         ids, at = [], len(part)
         while at >= 0:
+            if last[at] < 0:
+                raise ValueError(f"the vocabulary has no tokens that spell {part!r}")
             ids.append(last[at])
             at -= lengths[at]
         return ids[::-1]

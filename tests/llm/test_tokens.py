@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quotelens.llm.packing import fullest_combination, pack, packing_plan, token_pieces
-from quotelens.llm.prefix_bpe import decode, encode
+from quotelens.llm.prefix_bpe import PrefixEncoder, decode, encode
 from quotelens.llm.token_counts import token_count
 from quotelens.llm.vocabulary import read_tokenizer, tokenizer_path
 
@@ -104,3 +105,11 @@ def test_tokenizer_folder_is_a_parameter():
 
 def test_counts_are_never_null(docs):
     assert docs.select(token_count("text", tokenizer_path("word_bpe_49k.json")).alias("n")).where(F.col("n").isNull()).count() == 0
+
+
+def test_word_that_the_vocabulary_cannot_spell():
+    encode = PrefixEncoder(json.dumps({"model": {"end_of_word_suffix": "</w>", "vocab": {"a": 0, "a</w>": 1}, "merges": []}}))
+    assert encode("aaa") == [0, 0, 1]
+    for word in ("b", "ab", "ba"):
+        with pytest.raises(ValueError, match="no tokens"):
+            encode(word)
