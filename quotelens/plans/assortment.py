@@ -7,20 +7,19 @@ distinct products. Three views:
 * each market's most similar markets by Jaccard similarity of assortments;
 * k-means clusters of assortment vectors (trading profiles).
 
-The similarity search is exact but never enumerates all pairs of markets
-sharing a product. Products are ordered rare-first; by the prefix-filter
-principle, two markets with Jaccard >= t must share a product among the
-first ``|A| - ceil(t|A|) + 1`` products of A. Each market is probed only as
-deep as its own threshold requires: a high common threshold first, then the
-Jaccard of its k-th best candidate so far. A product quoted by every market
-is the last in every order, so it is only probed for markets whose k-th best
-similarity is low enough to need it.
+The similarity search is exact: it compares all markets, block by block, as
+products of tables with a row per market and a column per product. Between
+tasks travel only the markets' products and the best few of every block, never
+the pairs of markets that share a product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,46 +61,77 @@ MARKET_PRODUCT_COMPONENTS_SQL = (
 
 
 FIRST_THRESHOLD = Fraction(1, 4)
-_OUT = ["rank", "other_province", "other_market", "shared_products", "jaccard"]
+# Numbers in the table of markets and products that a task holds for either side of a comparison.
+CELLS_PER_SIDE = 1 << 24
+ROWS_AT_ONCE = 512
 
 
-def _candidates(tokens: DataFrame, others: DataFrame, pending: DataFrame) -> DataFrame:
-    """Exact Jaccard of every market met through the rare prefix of each pending market.
+def _table(codes: pd.Series, common: np.ndarray) -> np.ndarray:
+    """One row per market and one column per product of ``common``, 1 where the market quotes it."""
+    products = np.concatenate(codes.to_numpy())
+    columns = np.minimum(np.searchsorted(common, products), len(common) - 1)
+    known = common[columns] == products
+    table = np.zeros((len(codes), len(common)), np.float32)
+    table[np.repeat(np.arange(len(codes)), codes.str.len())[known], columns[known]] = 1
+    return table
 
-    ``pending`` holds the markets to search with a threshold ``_tn / _td``
-    each: any market with Jaccard >= that threshold shares a product among
-    the first ``|A| - ceil(t|A|) + 1`` products of A in rare-first order, and
-    has a size within ``[t|A|, |A|/t]``.
-    """
-    p, q = F.col("_tn"), F.col("_td")
-    prefix = F.col("_size") - F.floor((F.col("_size") * p + q - 1) / q) + 1
-    probe = tokens.join(pending, MARKET).where(F.col("_pos") <= prefix)
-    met = probe.join(others, "product").where(
-        (F.col("province") != F.col("other_province")) | (F.col("market") != F.col("other_market"))
-    )
-    met = met.where((p == 0) | ((F.col("_osize") * q >= F.col("_size") * p) & (F.col("_osize") * p <= F.col("_size") * q)))
-    pairs = met.select(*MARKET, "_size", "_tn", "_td", "other_province", "other_market", "_osize").distinct()
-    shared = (
-        pairs.join(tokens.select(*MARKET, "product"), MARKET)
-        .join(
-            others.select("other_province", "other_market", "product"),
-            ["other_province", "other_market", "product"],
-            "left_semi",
-        )
-        .groupBy(*MARKET, "_size", "_tn", "_td", "other_province", "other_market", "_osize")
-        .agg(F.count(F.lit(1)).alias("shared_products"))
-    )
-    union = F.col("_size") + F.col("_osize") - F.col("shared_products")
-    return shared.withColumn("_union", union).withColumn(
-        "jaccard", (F.col("shared_products") / F.col("_union")).cast("double")
-    )
 
+def _most_similar(k: int, threshold: Fraction) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Search the ``k`` most similar markets among ``others`` for each of ``markets``.
 
-def _top(scored: DataFrame, k: int) -> DataFrame:
-    # row_number() <= k is planned as a WindowGroupLimit: each task keeps k
-    # candidates per market before the shuffle, however many a market has.
-    order = [F.desc("jaccard"), F.desc("shared_products"), F.asc("other_province"), F.asc("other_market")]
-    return top_k_per_group(scored, MARKET, order, k)
+    Ids follow falling size, then name. At equal Jaccard similarity to one market, the larger of two others shares more
+    products with it, so the least id is the first in order. Sizes too different for ``threshold`` are only looked at
+    for markets with fewer than ``k`` others that reach it.
+    """
+    p, q = threshold.numerator, threshold.denominator
+
+    def search(markets: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"_id": [], "_other": [], "shared_products": [], "_union": []}, dtype="int64")]
+        if markets.empty or others.empty:
+            return found[0]
+        markets, others = markets.sort_values("_id"), others.sort_values("_other")
+        common = np.intersect1d(np.concatenate(markets["_codes"].to_numpy()), np.concatenate(others["_other_codes"].to_numpy()))
+        if not len(common):
+            return found[0]
+        ids, other_ids = markets["_id"].to_numpy(), others["_other"].to_numpy()
+        sizes, other_sizes = (x.str.len().to_numpy(np.int64) for x in (markets["_codes"], others["_other_codes"]))
+        table, other_table = _table(markets["_codes"], common), _table(others["_other_codes"], common)
+        # Single precision tells any two fractions with denominators below 4096 apart.
+        number = np.float32 if sizes[0] + other_sizes[0] < 4096 else np.float64
+
+        def best(rows: np.ndarray, first: int, last: int) -> np.ndarray:
+            """Add the best others from ``first`` to ``last`` for ``rows``; returns the rows with k that reach the threshold."""
+            shared = (table[rows] @ other_table[first:last].T).astype(number, copy=False)
+            score = shared / (sizes[rows, None].astype(number) + other_sizes[first:last].astype(number) - shared)
+            own = np.searchsorted(other_ids[first:last], ids[rows])
+            same = np.flatnonzero(np.append(other_ids[first:last], -1)[own] == ids[rows])
+            score[same, own[same]] = 0
+            line = np.arange(len(rows))
+            picks = []
+            for _ in range(min(k, last - first)):
+                at = score.argmax(axis=1)
+                together = np.where(score[line, at] > 0, shared[line, at], 0).astype(np.int64)
+                picks.append((at + first, together, sizes[rows] + other_sizes[at + first] - together))
+                score[line, at] = 0
+            done = np.zeros(len(rows), bool)
+            if len(picks) == k:
+                done = (picks[-1][1] > 0) & (picks[-1][1] * q >= picks[-1][2] * p)
+            everything = first == 0 and last == len(other_ids)
+            for at, together, union in picks:
+                kept = (together > 0) & (done | everything)
+                found.append(pd.DataFrame({"_id": ids[rows][kept], "_other": other_ids[at[kept]], "shared_products": together[kept], "_union": union[kept]}))
+            return done | everything
+
+        for start in range(0, len(ids), ROWS_AT_ONCE):
+            rows = np.arange(start, min(start + ROWS_AT_ONCE, len(ids)))
+            near = np.flatnonzero((other_sizes * q >= sizes[rows[-1]] * p) & (other_sizes * p <= sizes[rows[0]] * q))
+            if len(near):
+                rows = rows[~best(rows, near[0], near[-1] + 1)]
+            if len(rows):
+                best(rows, 0, len(other_ids))
+        return pd.concat(found)
+
+    return search
 
 
 def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = FIRST_THRESHOLD) -> DataFrame:
@@ -109,45 +139,28 @@ def similar_markets(quotes: DataFrame, k: int = 5, first_threshold: Fraction = F
 
     Candidates share at least one product and are ordered by Jaccard
     similarity descending, then shared products descending, then
-    ``other_province`` and ``other_market`` ascending. A first round probes
-    every market's rare prefix for ``first_threshold``; a market with k
-    candidates at or above it is resolved. Every other market then knows the
-    Jaccard of its k-th best candidate so far (0 when it has fewer than k),
-    which bounds its true k-th best from below, and one more round probes its
-    prefix for exactly that threshold, which finds every market that can
-    rank in its top k.
+    ``other_province`` and ``other_market`` ascending. Markets are dealt into
+    blocks and every two blocks are compared in a task of their own, which
+    passes on only the k best of its block for each market. Others whose size
+    rules out a similarity of ``first_threshold`` are only compared with
+    markets that have fewer than k better ones in the block.
     """
     sets = cut_lineage(market_assortments(quotes))
-    freq = sets.groupBy("product").agg(F.count(F.lit(1)).alias("_df"))
-    sizes = sets.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("_size"))
-    rare_first = Window.partitionBy(*MARKET).orderBy("_df", "product")
-    tokens = cut_lineage(
-        sets.join(freq, "product")
-        .withColumn("_pos", F.row_number().over(rare_first))
-        .join(sizes, MARKET)
-        .select(*MARKET, "product", "_pos", "_size")
-    )
-    others = tokens.select(
-        F.col("province").alias("other_province"),
-        F.col("market").alias("other_market"),
-        "product",
-        F.col("_size").alias("_osize"),
-    )
-    first = sizes.select(*MARKET, F.lit(first_threshold.numerator).alias("_tn"), F.lit(first_threshold.denominator).alias("_td"))
-    round1 = cut_lineage(_candidates(tokens, others, first))
-    reach = round1.where(F.col("shared_products") * F.col("_td") >= F.col("_union") * F.col("_tn"))
-    resolved = reach.groupBy(*MARKET).agg(F.count(F.lit(1)).alias("_reach")).where(F.col("_reach") >= k).select(*MARKET)
-    top1 = cut_lineage(_top(round1, k))
-    kth = top1.where(F.col("rank") == k).select(*MARKET, F.col("shared_products").alias("_tn"), F.col("_union").alias("_td"))
-    second = (
-        sizes.select(*MARKET)
-        .join(resolved, MARKET, "left_anti")
-        .join(kth, MARKET, "left")
-        .select(*MARKET, F.coalesce("_tn", F.lit(0)).alias("_tn"), F.coalesce("_td", F.lit(1)).alias("_td"))
-    )
-    top2 = _top(_candidates(tokens, others, second), k)
-    done1 = top1.join(resolved, MARKET, "left_semi")
-    return done1.select(*MARKET, *_OUT).unionByName(top2.select(*MARKET, *_OUT)).select(
+    products = cut_lineage(sets.select("product").distinct().withColumn("_code", F.monotonically_increasing_id()))
+    baskets = sets.join(products, "product").groupBy(*MARKET).agg(F.collect_list("_code").alias("_codes"))
+    markets = cut_lineage(baskets.orderBy(F.desc(F.size("_codes")), *MARKET).withColumn("_id", F.monotonically_increasing_id()))
+    count = markets.count()
+    blocks = max(1, min(8, count // 256), -(-count * products.count() // CELLS_PER_SIDE))
+    dealt = markets.select("_id", "_codes", F.pmod(F.xxhash64("_id"), F.lit(blocks)).alias("_block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_across"))
+    left = dealt.select("_id", "_codes", (F.col("_block") * blocks + F.col("_across")).alias("_pair")).groupBy("_pair")
+    right = dealt.select(F.col("_id").alias("_other"), F.col("_codes").alias("_other_codes"), (F.col("_across") * blocks + F.col("_block")).alias("_other_pair")).groupBy("_other_pair")
+    found = left.cogroup(right).applyInPandas(_most_similar(k, first_threshold), "_id long, _other long, shared_products long, _union long")
+    scored = found.withColumn("jaccard", (F.col("shared_products") / F.col("_union")).cast("double"))
+    # row_number() <= k is planned as a WindowGroupLimit: each task keeps k
+    # candidates per market before the shuffle, however many a market has.
+    top = top_k_per_group(scored, ["_id"], [F.desc("jaccard"), F.asc("_other")], k)
+    others = markets.select(F.col("_id").alias("_other"), F.col("province").alias("other_province"), F.col("market").alias("other_market"))
+    return top.join(markets.select("_id", *MARKET), "_id").join(others, "_other").select(
         *MARKET,
         F.col("rank").cast("long").alias("rank"),
         "other_province",

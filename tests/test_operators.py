@@ -150,6 +150,15 @@ def test_similar_markets_first_threshold_does_not_change_results(spark, first):
     assert got == _brute_similar(rows)
 
 
+def test_markets_with_the_same_products_are_not_paired_up_in_a_shuffle(spark):
+    rows = [(f"p{p}", 1, f"prov{m % 7}", f"m{m:03d}") for m in range(600) for p in range(2 + m % 3)]
+    found = assortment.similar_markets(quotes_df(spark, rows))
+    assert {tuple(r) for r in found.collect()} == _brute_similar(rows)
+    # Every task of the comparison passes on the best few, so no join meets the markets of a product.
+    text = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in text and "product#" not in text
+
+
 def test_heavy_hitters_and_distinct_estimates_meet_their_bounds(spark):
     rng = random.Random(2)
     rows = [(f"p{min(int(rng.paretovariate(1.2)), 400)}", 1, f"prov{rng.randint(0, 5)}", f"m{rng.randint(0, 300)}") for _ in range(5000)]
