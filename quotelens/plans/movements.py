@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Callable
+from itertools import product
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.values import exact_mean
@@ -19,6 +22,9 @@ from quotelens.plans.series import daily_means
 from quotelens.session import cut_lineage
 from quotelens.sources.quotes import with_quotes
 
+# Groups of provinces, of which every two are compared in one task.
+PROVINCE_GROUPS = 8
+
 
 def complete_daily_prices(quotes: DataFrame) -> DataFrame:
     """A price for every calendar day from the first to the last quoted day of each product in each province.
@@ -138,42 +144,78 @@ def price_change_points(quotes: DataFrame, penalty: float = 5.0) -> DataFrame:
     )
 
 
+def _mean_ranks(codes: np.ndarray) -> np.ndarray:
+    """Twice the mean rank of each value, less its mean; ``codes`` number the values in their order."""
+    ties = np.bincount(codes)
+    return (2 * np.cumsum(ties) - ties - len(codes)).astype(float)[codes]
+
+
+def _lagged_fits(max_lag: int, min_pairs: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Rank correlation of the changes of every leader and follower of two groups of provinces, for each lag."""
+
+    def by_province(series: pd.DataFrame, products: np.ndarray, first: int, width: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Changes of a province: a number for each product and day, ascending, and the place of its change in their order."""
+        found = {}
+        for province, at in series.groupby(series.columns[0]).indices.items():
+            own = series.iloc[at]
+            days = np.concatenate(own.iloc[:, 2].to_numpy()).astype(np.int64)
+            keys = np.repeat(products[at], own.iloc[:, 2].str.len()) * width + days - first
+            order = np.argsort(keys)
+            found[province] = keys[order], np.unique(np.concatenate(own.iloc[:, 3].to_numpy()), return_inverse=True)[1][order]
+        return found
+
+    def fits(leaders: pd.DataFrame, followers: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(leaders) and len(followers):
+            products = pd.factorize(np.concatenate([leaders["product"], followers["_product"]]))[0].astype(np.int64)
+            days = np.concatenate([*leaders["_days"], *followers["_follower_days"]])
+            first, width = int(days.min()), int(days.max()) - int(days.min()) + max_lag + 1
+            leading = by_province(leaders, products[: len(leaders)], first, width)
+            following = by_province(followers, products[len(leaders) :], first, width)
+            for (leader, (keys, x)), (follower, (other_keys, y)) in product(leading.items(), following.items()):
+                for lag in range(max_lag + 1) if leader != follower else ():
+                    at = np.minimum(np.searchsorted(other_keys, keys + lag), len(other_keys) - 1)
+                    met = other_keys[at] == keys + lag
+                    count = int(met.sum())
+                    if count >= max(min_pairs, 1):
+                        a, b = _mean_ranks(x[met]), _mean_ranks(y[at[met]])
+                        if a.any() and b.any():
+                            rows.append((leader, follower, lag, count, float(a @ b / np.sqrt((a @ a) * (b @ b)))))
+        return pd.DataFrame(rows, columns=["leader", "follower", "lag_days", "pair_count", "correlation"])
+
+    return fits
+
+
 def province_price_leads(quotes: DataFrame, max_lag: int = 14, min_pairs: int = 30) -> DataFrame:
     """For each ordered pair of provinces, the lag in days at which the leader's price changes fit the follower's best.
 
     Changes are those from one calendar day to the next of the same product. ``correlation`` is Spearman's, with equal
-    values sharing their mean rank. Pairs are made of one row per province, product and day, so their number is
-    bounded by provinces, products and the calendar.
+    values sharing their mean rank. Provinces are dealt into groups and every two groups are compared in a task of
+    their own, which makes the pairs of changes of one lag at a time. A province with fewer than ``min_pairs``
+    changes takes no part.
     """
     by_day = Window.partitionBy("province", "product").orderBy("_day")
     days = quotes.where("price > 0 AND quote_date IS NOT NULL").groupBy("province", "product", F.unix_date("quote_date").alias("_day")).agg(exact_mean("price").alias("_mean"))
     ratio = F.round(F.col("_mean") / F.lag("_mean").over(by_day), 6)
-    changes = cut_lineage(
-        days.select("province", "product", "_day", ratio.alias("_change"), F.lag("_day").over(by_day).alias("_before"))
-        .where("_day = _before + 1")
-        .drop("_before")
+    changes = days.select("province", "product", "_day", ratio.alias("_change"), F.lag("_day").over(by_day).alias("_before")).where("_day = _before + 1")
+    series = cut_lineage(changes.groupBy("province", "product").agg(F.collect_list("_day").alias("_days"), F.collect_list("_change").alias("_changes")))
+    enough = series.groupBy("province").agg(F.sum(F.size("_days")).alias("_count")).where(F.col("_count") >= min_pairs).select("province")
+    groups = PROVINCE_GROUPS
+    dealt = series.join(enough, "province").select(
+        "*", F.pmod(F.xxhash64("province"), F.lit(groups)).alias("_group"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_across")
     )
-    leader = changes.select(
-        F.col("province").alias("leader"),
-        "product",
-        F.col("_change").alias("_x"),
-        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"),
-        (F.col("_day") + F.col("lag_days")).alias("_day"),
+    leaders = dealt.select("province", "product", "_days", "_changes", (F.col("_group") * groups + F.col("_across")).alias("_pair"))
+    followers = dealt.select(
+        F.col("province").alias("_follower"),
+        F.col("product").alias("_product"),
+        F.col("_days").alias("_follower_days"),
+        F.col("_changes").alias("_follower_changes"),
+        (F.col("_across") * groups + F.col("_group")).alias("_follower_pair"),
     )
-    follower = changes.select(F.col("province").alias("follower"), "product", F.col("_change").alias("_y"), "_day")
-    pairs = leader.join(follower, ["product", "_day"]).where("leader != follower")
-    keys = ["leader", "follower", "lag_days"]
-
-    def mean_rank(value: str) -> Column:
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*keys, value))
-        return F.rank().over(Window.partitionBy(*keys).orderBy(value)) + (ties - 1) / 2
-
-    ranked = pairs.select(*keys, mean_rank("_x").alias("_rx"), mean_rank("_y").alias("_ry"))
-    fits = ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pair_count"),
-        F.when((F.min("_rx") < F.max("_rx")) & (F.min("_ry") < F.max("_ry")), F.round(F.corr("_rx", "_ry"), 12)).alias("correlation"),
+    fits = leaders.groupBy("_pair").cogroup(followers.groupBy("_follower_pair")).applyInPandas(
+        _lagged_fits(max_lag, min_pairs), "leader string, follower string, lag_days int, pair_count long, correlation double"
     )
-    best = fits.where((F.col("pair_count") >= min_pairs) & F.col("correlation").isNotNull()).groupBy("leader", "follower").agg(
+    best = fits.withColumn("correlation", F.round("correlation", 12)).groupBy("leader", "follower").agg(
         F.max(F.struct("correlation", (-F.col("lag_days")).alias("_lag"), "pair_count")).alias("_best")
     )
     return best.select("leader", "follower", (-F.col("_best._lag")).cast("int").alias("lag_days"), "_best.correlation", "_best.pair_count")

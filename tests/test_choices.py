@@ -170,3 +170,8 @@ def test_answers_are_appended_and_printed(spark, scratch, capsys):
     assert "山东省市场数量有2个" in capsys.readouterr().out
     written = os.path.join(scratch, "rejected")
     assert jobs.quarantine_bad_lines(spark, scratch, written).count() == 0 and table_sink.latest_snapshot(spark, written)
+
+
+def test_changes_of_two_provinces_are_not_joined_in_a_shuffle(spark, mixed):
+    text = movements.province_price_leads(mixed[1], max_lag=3, min_pairs=5)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in text and "Window" not in text
