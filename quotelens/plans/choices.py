@@ -113,7 +113,8 @@ def unbeaten_markets(quotes: DataFrame, lateness_days: int = 2) -> DataFrame:
     )
     levels = market_price_level(quotes).select(*place, F.round("price_level", 6).alias("price_level"))
     markets = figures.join(levels, place).where("price_level IS NOT NULL AND late_share IS NOT NULL").select(*place, "product_count", "price_level", "late_share")
-    return markets.mapInPandas(_unbeaten, markets.schema).coalesce(1).mapInPandas(_unbeaten, markets.schema)
+    # A shuffle, for coalesce(1) would also put the aggregation before it into one task.
+    return markets.mapInPandas(_unbeaten, markets.schema).repartition(1).mapInPandas(_unbeaten, markets.schema)
 
 
 UNBEATEN_MARKETS_SQL = with_quotes(

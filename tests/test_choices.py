@@ -175,3 +175,8 @@ def test_answers_are_appended_and_printed(spark, scratch, capsys):
 def test_changes_of_two_provinces_are_not_joined_in_a_shuffle(spark, mixed):
     text = movements.province_price_leads(mixed[1], max_lag=3, min_pairs=5)._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in text and "Window" not in text
+
+
+def test_only_the_shortlists_of_markets_meet_in_one_task(spark, mixed):
+    text = choices.unbeaten_markets(mixed[1])._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in text and "REPARTITION_BY_NUM" in text
