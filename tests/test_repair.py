@@ -28,6 +28,20 @@ def test_text_files_keep_their_relative_path_and_rejects(spark, scratch):
     assert {tuple(r) for r in jobs.markets_per_province(spark, scratch).collect()} == {("山东", 1), ("山西", 1)}
 
 
+def test_many_small_deliveries_become_few_files(spark, scratch):
+    folder = os.path.join(scratch, "deliveries")
+    os.makedirs(folder)
+    for n in range(300):
+        with open(os.path.join(folder, f"{n}.txt"), "w", encoding="utf-8") as file:
+            file.write(f"土豆 {n} 2026-03-01 M1 山东 济南\nbad line {n}\n")
+    tables = [os.path.join(scratch, name) for name in ("few_quotes", "few_rejects")]
+    imported = import_text_files(spark, folder, *tables)
+    assert {(r.feed_file, int(r.price)) for r in imported.collect()} == {(f"{n}.txt", n) for n in range(300)}
+    rejected = spark.read.parquet(tables[1])
+    assert {(r.feed_file, r.value) for r in rejected.collect()} == {(f"{n}.txt", f"bad line {n}") for n in range(300)}
+    assert len(imported.inputFiles()) <= 2 and len(rejected.inputFiles()) <= 2
+
+
 def test_only_plain_faults_are_repaired(spark):
     lines = lines_df(spark, [
         "土豆　1.2 2026-03-01 M1 山东 济南",
