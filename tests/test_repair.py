@@ -42,6 +42,26 @@ def test_many_small_deliveries_become_few_files(spark, scratch):
     assert len(imported.inputFiles()) <= 2 and len(rejected.inputFiles()) <= 2
 
 
+def test_a_task_reads_hundreds_of_small_deliveries(spark, scratch):
+    folder = os.path.join(scratch, "small")
+    os.makedirs(folder)
+    for n in range(2000):
+        with open(os.path.join(folder, f"{n}.txt"), "w", encoding="utf-8") as file:
+            file.write(f"土豆 {n} 2026-03-01 M1 山东 济南\n")
+    setting = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup(scratch, "import of small files")
+    try:
+        imported = import_text_files(spark, folder, os.path.join(scratch, "quotes"), os.path.join(scratch, "rejects"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) <= max(12, 2 * spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(setting) == usual
+    assert {int(r.price) for r in imported.collect()} == set(range(2000))
+
+
 def test_only_plain_faults_are_repaired(spark):
     lines = lines_df(spark, [
         "土豆　1.2 2026-03-01 M1 山东 济南",
